@@ -126,3 +126,72 @@ def products_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_workspace(spark, 'products')}/silver/products"
     overwrite_snapshot(silver_products(spark, data_dir), path, "replace")
     return read_table(spark, path).select(*PRODUCT_COLUMNS)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+
+def _title_case_sql(expr: str) -> str:
+    """DuckDB has no title-case function: lower-case, split on spaces,
+    upper-case each first letter, join again."""
+    return (
+        f"array_to_string(list_transform(string_split(lower({expr}), ' '), "
+        f"lambda w: upper(w[1:1]) || w[2:]), ' ')"
+    )
+
+
+SILVER_CUSTOMERS_SQL = f"""
+with newest as (
+  select * from customer_records
+  qualify row_number() over (partition by customer_id
+    order by read_timestamp desc nulls last, customer_name asc nulls last, city asc nulls last,
+             file_name asc nulls last) = 1
+), fixes as (
+  select customer_id, min(fixed_city) as fixed_city from city_fixes
+  where customer_id is not null group by customer_id having min(fixed_city) is not null
+), cleaned as (
+  select customer_id,
+         {_title_case_sql("trim(customer_name, ' ')")} as customer_name,
+         case when c2 in ('Bengaluru', 'Hyderabad', 'New Delhi') then c2 end as city,
+         read_timestamp, file_name, file_size
+  from (select *, case city when 'Bengaluruu' then 'Bengaluru' when 'Bengalore' then 'Bengaluru'
+                            when 'Hyderabadd' then 'Hyderabad' when 'Hyderbad' then 'Hyderabad'
+                            when 'NewDelhi' then 'New Delhi' when 'NewDheli' then 'New Delhi'
+                            when 'NewDelhee' then 'New Delhi' else city end as c2
+        from newest)
+), fixed as (
+  select c.customer_id, c.customer_name, coalesce(c.city, f.fixed_city) as city,
+         c.read_timestamp, c.file_name, c.file_size
+  from cleaned c left join fixes f on c.customer_id = f.customer_id
+)
+select customer_id, customer_name, city, read_timestamp, file_name, file_size,
+       concat_ws('-', customer_name, coalesce(city, 'Unknown')) as customer,
+       'India' as market, 'Sports Bar' as platform, 'Acquisition' as channel
+from fixed
+"""
+
+SILVER_PRODUCTS_SQL = f"""
+with newest as (
+  select * from product_records
+  qualify row_number() over (partition by product_id
+    order by read_timestamp desc nulls last, product_name asc nulls last, category asc nulls last,
+             file_name asc nulls last) = 1
+), cleaned as (
+  select product_id,
+         regexp_replace(product_name, '(?i)protien', 'Protein', 'g') as product,
+         regexp_replace({_title_case_sql("category")}, '(?i)protien', 'Protein', 'g') as category,
+         read_timestamp, file_name, file_size
+  from newest
+)
+select product_id, product, category, read_timestamp, file_name, file_size,
+       case when category in ('Energy Bars', 'Protein Bars') then 'Nutrition Bars'
+            when category = 'Granola & Cereals' then 'Breakfast Foods'
+            when category = 'Recovery Dairy' then 'Dairy & Recovery'
+            when category = 'Healthy Snacks' then 'Healthy Snacks'
+            when category = 'Electrolyte Mix' then 'Hydration & Electrolytes'
+            else 'Other' end as division,
+       regexp_extract(product, '\\(([^)]*)\\)', 1) as variant,
+       sha256(product) as product_code,
+       regexp_full_match(product_id, '[0-9]+') as is_valid_product_id
+from cleaned
+"""

@@ -79,3 +79,25 @@ def load_audit(spark: SparkSession, data_dir: str, as_of=None, hours: int = 24)
     else:
         as_of_col = F.lit(as_of).cast("timestamp")
     return wh.load_audit_report(raw.staged_files(spark, data_dir), loaded, as_of_col, hours)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+LOAD_AUDIT_SQL = """
+with loaded as (
+  select 'orders' as dataset, file_name, read_timestamp from order_records
+  union all select 'customers', file_name, read_timestamp from customer_records
+  union all select 'products', file_name, read_timestamp from product_records
+  union all select 'prices', file_name, read_timestamp from price_records
+), per as (
+  select dataset, file_name, count(*) as rows_loaded, max(read_timestamp) as last_read
+  from loaded group by 1, 2
+), as_of as (select max(read_timestamp) as t from loaded)
+select s.file_path, s.dataset, s.file_size, s.modified_at as staged_at,
+       coalesce(per.rows_loaded, 0) as rows_loaded, coalesce(per.rows_loaded, 0) > 0 as loaded,
+       per.last_read,
+       coalesce(per.last_read >= (select t from as_of) - interval 24 hours, false) as recent
+from staged_files s
+left join per on s.dataset = per.dataset
+             and string_split(s.file_path, '/')[-1] = per.file_name
+"""

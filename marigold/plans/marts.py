@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from marigold.functions import columns as C
 from marigold.operators import checks
 from marigold.plans import orders, prices
-from marigold.plans.dimensions import silver_customers, silver_products
+from marigold.plans.dimensions import (
+    SILVER_CUSTOMERS_SQL,
+    SILVER_PRODUCTS_SQL,
+    silver_customers,
+    silver_products,
+)
 from marigold.session import new_workspace
 from marigold.sources import raw
 from marigold.sources import warehouse as wh
@@ -326,3 +331,66 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.lit("product_code").alias("column_name"), "value")
     )
     return years.unionByName(codes)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+REVENUE_FACT_SQL = f"""
+with o as ({orders.SILVER_ORDERS_SQL}), p as ({prices.YEARLY_PRICES_SQL})
+select o.order_id || '-' || o.product_code as order_line_id, o.order_id, o.order_placement_date,
+       o.customer_id, o.product_code as product_id, o.order_qty, p.price_inr,
+       o.order_qty * p.price_inr as revenue
+from o left join p
+  on o.product_code = p.product_id and cast(year(o.order_placement_date) as varchar) = p.year
+"""
+
+DIM_CUSTOMERS_SQL = f"""
+select distinct customer_id, customer_name, city, market from ({SILVER_CUSTOMERS_SQL})
+"""
+
+DIM_PRODUCTS_SQL = f"""
+select distinct product_id, product_code, product as product_name, category, division
+from ({SILVER_PRODUCTS_SQL})
+"""
+
+PRICE_MATCH_RATE_SQL = f"""
+select count(*) as total_orders, count(price_inr) as orders_with_price,
+       case when count(*) > 0
+            then cast(round(cast(count(price_inr) as decimal(38, 10)) * 100 / count(*), 1) as double)
+       end as match_rate_pct
+from ({REVENUE_FACT_SQL})
+"""
+
+QUALITY_REPORT_SQL = f"""
+with f as ({REVENUE_FACT_SQL}), c as ({DIM_CUSTOMERS_SQL}), p as ({DIM_PRODUCTS_SQL}),
+checks as (
+  select 'dim_customers' as model, 'customer_id' as column_name, 'unique' as check_type, 'error' as severity,
+         (select count(*) from (select customer_id from c where customer_id is not null group by 1 having count(*) > 1)) as failures
+  union all select 'dim_products', 'product_id', 'unique', 'error',
+         (select count(*) from (select product_id from p where product_id is not null group by 1 having count(*) > 1))
+  union all select 'fact_orders', 'order_line_id', 'unique', 'error',
+         (select count(*) from (select order_line_id from f where order_line_id is not null group by 1 having count(*) > 1))
+  union all select 'dim_customers', 'customer_id', 'not_null', 'error', (select count(*) from c where customer_id is null)
+  union all select 'dim_products', 'product_id', 'not_null', 'error', (select count(*) from p where product_id is null)
+  union all select 'fact_orders', 'order_line_id', 'not_null', 'error', (select count(*) from f where order_line_id is null)
+  union all select 'fact_orders', 'order_id', 'not_null', 'error', (select count(*) from f where order_id is null)
+  union all select 'fact_orders', 'customer_id', 'not_null', 'error', (select count(*) from f where customer_id is null)
+  union all select 'fact_orders', 'product_id', 'not_null', 'error', (select count(*) from f where product_id is null)
+  union all select 'fact_orders', 'order_qty', 'not_null', 'error', (select count(*) from f where order_qty is null)
+  union all select 'fact_orders', 'customer_id', 'relationships', 'error',
+         (select count(*) from f where customer_id is not null and customer_id not in (select customer_id from c where customer_id is not null))
+  union all select 'fact_orders', 'product_id', 'relationships', 'warn',
+         (select count(*) from f where product_id is not null and product_id not in (select product_id from p where product_id is not null))
+)
+select model, column_name, check_type, severity, cast(failures as bigint) as failures,
+       case when failures = 0 then 'pass' when severity = 'warn' then 'warn' else 'fail' end as status
+from checks
+"""
+
+DISTINCT_VALUES_SQL = f"""
+with y as ({prices.YEARLY_PRICES_SQL})
+select distinct 'year' as column_name, year as value from y
+union all
+select 'product_code', value from (
+  select distinct product_code as value from y where product_code is not null order by value limit 20)
+"""

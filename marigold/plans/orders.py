@@ -273,3 +273,64 @@ def silver_replay_by_batch(spark: SparkSession, data_dir: str, steps: int = 12)
     silver = f"{ws}/silver/orders"
     replay_batches(spark, bronze, silver, f"{ws}/silver/orders_quarantine", per_step)
     return read_lines(spark, silver)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of what the order queries return, over the raw
+# tables registered as views under their own names.
+
+PARSED_ORDER_LINES_SQL = r"""
+select order_id, order_placement_date, customer_id, product_id, order_qty, promo_code,
+       is_valid_customer, read_timestamp, file_name, file_size
+from (
+  select order_id,
+         coalesce(
+           case when regexp_full_match(d, '[0-9]{4}/[0-9]{2}/[0-9]{2}') then try_strptime(d, '%Y/%m/%d')::date end,
+           case when regexp_full_match(d, '[0-9]{2}-[0-9]{2}-[0-9]{4}') then try_strptime(d, '%d-%m-%Y')::date end,
+           case when regexp_full_match(d, '[0-9]{2}/[0-9]{2}/[0-9]{4}') then try_strptime(d, '%d/%m/%Y')::date end,
+           case when regexp_full_match(d, '(January|February|March|April|May|June|July|August|September|October|November|December) [0-9]{2}, [0-9]{4}')
+                then try_strptime(d, '%B %d, %Y')::date end
+         ) as order_placement_date,
+         customer_id, product_id, q as order_qty, promo_code,
+         regexp_full_match(customer_id, '[0-9]+') as is_valid_customer,
+         read_timestamp, file_name, file_size
+  from (
+    select *,
+           regexp_replace(order_placement_date, '^\s*(Mon|Tue|Wed|Thu|Fri|Sat|Sun)[a-z]*\.?,?\s*', '') as d,
+           case when regexp_full_match(order_qty, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                then try_cast(regexp_replace(order_qty, '^\s+|\s+$', '', 'g') as double) end as q
+    from order_records
+  )
+  where q is not null and not isnan(q) and q > 0 and q < 'inf'::double
+)
+"""
+
+CLEAN_ORDERS_SQL = f"""
+select * from ({PARSED_ORDER_LINES_SQL})
+qualify row_number() over (
+  partition by order_id, order_placement_date, customer_id, product_id, order_qty
+  order by read_timestamp desc nulls last, promo_code asc nulls last, file_name asc nulls last) = 1
+"""
+
+
+def _newest_versions_sql(valid: bool) -> str:
+    flag = "is_valid_customer" if valid else "not is_valid_customer"
+    return f"""
+select order_id, order_placement_date, customer_id, product_id as product_code, order_qty,
+       promo_code, read_timestamp, file_name, file_size
+from ({CLEAN_ORDERS_SQL})
+where {flag}
+qualify row_number() over (
+  partition by order_id, order_placement_date, product_id
+  order by read_timestamp desc nulls last, customer_id asc nulls last, order_qty asc nulls last,
+           promo_code asc nulls last, file_name asc nulls last) = 1
+"""
+
+
+SILVER_ORDERS_SQL = _newest_versions_sql(True)
+QUARANTINE_ORDERS_SQL = _newest_versions_sql(False)
+APPEND_FLOW_SILVER_SQL = f"""
+select order_id, order_placement_date, customer_id, product_id, order_qty, promo_code,
+       read_timestamp, file_name, file_size
+from ({CLEAN_ORDERS_SQL}) where is_valid_customer
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marigold.functions import columns as C
 from marigold.operators.dedup import keep_first
-from marigold.plans.dimensions import clean_products
+from marigold.plans.dimensions import SILVER_PRODUCTS_SQL, clean_products
 from marigold.session import new_workspace
 from marigold.sources import raw
 from marigold.sources.tables import overwrite_snapshot, read_table, upsert_table
@@ -130,3 +130,34 @@ def price_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def prices_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = run_price_job(spark, data_dir, new_workspace(spark, "prices"))
     return read_table(spark, paths["yearly"]).select(*YEARLY_COLUMNS)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+SILVER_PRICES_SQL = f"""
+with products as ({SILVER_PRODUCTS_SQL})
+select r.product_id, p.product_code,
+       coalesce(
+         case when regexp_full_match(m, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') then try_strptime(m, '%Y/%m/%d')::date end,
+         case when regexp_full_match(m, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') then try_strptime(m, '%d/%m/%Y')::date end,
+         case when regexp_full_match(m, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') then try_strptime(m, '%Y-%m-%d')::date end,
+         case when regexp_full_match(m, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') then try_strptime(m, '%d-%m-%Y')::date end
+       ) as month,
+       case when regexp_full_match(r.gross_price, '-?[0-9]+(\\.[0-9]+)?')
+            then abs(cast(r.gross_price as double)) else 0.0 end as gross_price,
+       r.read_timestamp, r.file_name, r.file_size
+from (select *, month as m from price_records) r
+join products p on r.product_id = p.product_id
+"""
+
+PRICE_HISTORY_SQL = f"""
+select product_id, product_code, month, gross_price from ({SILVER_PRICES_SQL})
+"""
+
+YEARLY_PRICES_SQL = f"""
+select product_id, product_code, cast(year(month) as varchar) as year, gross_price as price_inr
+from ({SILVER_PRICES_SQL})
+qualify row_number() over (partition by product_id, year(month)
+  order by (gross_price = 0) asc, month desc nulls last, gross_price desc nulls last,
+           read_timestamp desc nulls last, file_name asc nulls last) = 1
+"""

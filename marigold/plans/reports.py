@@ -17,7 +17,14 @@ from marigold.functions import rules
 from marigold.operators import checks
 from marigold.operators.dedup import duplicate_keys
 from marigold.plans import gold, marts, orders, prices
-from marigold.plans.dimensions import clean_customers, clean_products, silver_customers, silver_products
+from marigold.plans.dimensions import (
+    SILVER_CUSTOMERS_SQL,
+    SILVER_PRODUCTS_SQL,
+    clean_customers,
+    clean_products,
+    silver_customers,
+    silver_products,
+)
 from marigold.sources import raw
 
 
@@ -447,3 +454,236 @@ def approx_quantity_quantiles(
         F.col("__q")[0].alias("p50"),
         F.col("__q")[1].alias("p90"),
     )
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+_SILVER = orders.SILVER_ORDERS_SQL
+_FACT = marts.REVENUE_FACT_SQL
+_CUSTOMERS = SILVER_CUSTOMERS_SQL
+_PRODUCTS = SILVER_PRODUCTS_SQL
+
+REVENUE_BY_DIVISION_YEAR_SQL = f"""
+select coalesce(p.division, 'Unassigned') as division, year(f.order_placement_date)::int as year,
+       count(*) as lines, count(f.price_inr) as priced_lines, sum(f.order_qty) as total_qty,
+       sum(f.revenue) as revenue
+from ({_FACT}) f left join ({_PRODUCTS}) p on f.product_id = p.product_id
+group by 1, 2
+"""
+
+REVENUE_BY_CITY_MONTH_SQL = f"""
+select coalesce(c.city, 'Unknown') as city, date_trunc('month', f.order_placement_date)::date as month,
+       count(*) as lines, count(f.price_inr) as priced_lines, sum(f.revenue) as revenue
+from ({_FACT}) f left join ({_CUSTOMERS}) c on f.customer_id = c.customer_id
+where f.order_placement_date is not null
+group by 1, 2
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+with per as (
+  select customer_id, sum(revenue) as revenue, count(*) as lines from ({_FACT})
+  group by customer_id having sum(revenue) is not null
+), top as (
+  select row_number() over (order by revenue desc, customer_id asc nulls last)::int as rank, *
+  from per order by rank limit 20
+)
+select t.rank, t.customer_id, c.customer_name, t.lines, t.revenue
+from top t left join ({_CUSTOMERS}) c on t.customer_id = c.customer_id
+"""
+
+TOP_PRODUCTS_BY_QUANTITY_SQL = f"""
+with per as (
+  select product_code, sum(order_qty) as total_qty, count(*) as lines,
+         count(distinct order_id) as orders
+  from ({_SILVER}) where product_code is not null group by product_code
+), top as (
+  select row_number() over (order by total_qty desc, product_code asc)::int as rank, *
+  from per order by rank limit 20
+)
+select t.rank, t.product_code, p.product, t.total_qty, t.lines, t.orders
+from top t left join ({_PRODUCTS}) p on t.product_code = p.product_id
+"""
+
+PRICE_CHANGE_BY_YEAR_SQL = f"""
+with y as (
+  select product_id, cast(year as int) as year, price_inr from ({prices.YEARLY_PRICES_SQL})
+  where year is not null and price_inr > 0
+)
+select a.product_id, a.year, b.price_inr as prev_price, a.price_inr,
+       100.0 * (a.price_inr - b.price_inr) / b.price_inr as change_pct
+from y a join y b on a.product_id = b.product_id and a.year = b.year + 1
+"""
+
+QUARANTINE_RATE_BY_FILE_SQL = r"""
+with t as (
+  select file_name, customer_id,
+         case when regexp_full_match(order_qty, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+              then try_cast(regexp_replace(order_qty, '^\s+|\s+$', '', 'g') as double) end as q,
+         regexp_replace(order_placement_date, '^\s*(Mon|Tue|Wed|Thu|Fri|Sat|Sun)[a-z]*\.?,?\s*', '') as d
+  from order_records
+), k as (
+  select *, coalesce(q is not null and not isnan(q) and q > 0 and q < 'inf'::double, false) as kept,
+         coalesce(
+           case when regexp_full_match(d, '[0-9]{4}/[0-9]{2}/[0-9]{2}') then try_strptime(d, '%Y/%m/%d')::date end,
+           case when regexp_full_match(d, '[0-9]{2}-[0-9]{2}-[0-9]{4}') then try_strptime(d, '%d-%m-%Y')::date end,
+           case when regexp_full_match(d, '[0-9]{2}/[0-9]{2}/[0-9]{4}') then try_strptime(d, '%d/%m/%Y')::date end,
+           case when regexp_full_match(d, '(January|February|March|April|May|June|July|August|September|October|November|December) [0-9]{2}, [0-9]{4}')
+                then try_strptime(d, '%B %d, %Y')::date end) as parsed
+  from t
+)
+select file_name, count(*) as rows, count(*) filter (where not kept) as bad_qty,
+       count(*) filter (where kept and customer_id is null) as missing_customer,
+       count(*) filter (where kept and not regexp_full_match(customer_id, '[0-9]+')) as quarantined,
+       count(*) filter (where kept and parsed is null) as unparsed_date,
+       100.0 * count(*) filter (where kept and not regexp_full_match(customer_id, '[0-9]+')) / count(*) as quarantine_pct
+from k group by file_name
+"""
+
+UNPRICED_LINES_REPORT_SQL = f"""
+select product_id, year(order_placement_date)::int as year, count(*) as lines,
+       sum(order_qty) as total_qty, count(distinct customer_id) as customers
+from ({_FACT}) where price_inr is null and order_placement_date is not null
+group by 1, 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+with c as (
+  select order_placement_date as d,
+         epoch_us(read_timestamp) - (order_placement_date - date '1970-01-01')::bigint * 86400000000 as delay
+  from ({orders.CLEAN_ORDERS_SQL}) where order_placement_date is not null
+)
+select date_trunc('month', d)::date as month, count(*) as lines,
+       count(*) filter (where delay > 7 * 86400000000) as late_lines,
+       100.0 * count(*) filter (where delay > 7 * 86400000000) / count(*) as late_pct,
+       floor(max(delay) / 86400000000.0)::int as max_delay_days
+from c group by 1
+"""
+
+CUSTOMER_ACTIVITY_SQL = f"""
+with per as (
+  select customer_id, count(distinct order_id) as orders, count(*) as lines,
+         sum(order_qty) as total_qty, min(order_placement_date) as first_order,
+         max(order_placement_date) as last_order
+  from ({_SILVER}) group by customer_id
+)
+select per.customer_id, c.customer_name, orders, lines, total_qty, first_order, last_order
+from per left join ({_CUSTOMERS}) c on per.customer_id = c.customer_id
+"""
+
+PRODUCT_SALES_BY_MONTH_SQL = f"""
+with per as (
+  select product_code, date_trunc('month', order_placement_date)::date as month, count(*) as lines,
+         sum(order_qty) as total_qty, count(distinct customer_id) as customers
+  from ({_SILVER}) where order_placement_date is not null group by 1, 2
+)
+select per.product_code, month, p.product, lines, total_qty, customers
+from per left join ({_PRODUCTS}) p on per.product_code = p.product_id
+"""
+
+DAILY_ORDER_VOLUME_SQL = f"""
+select order_placement_date as order_date, count(distinct order_id) as orders, count(*) as lines,
+       count(distinct customer_id) as customers, sum(order_qty) as total_qty
+from ({_SILVER}) where order_placement_date is not null group by 1
+"""
+
+PROMO_USAGE_BY_MONTH_SQL = f"""
+select promo_code, date_trunc('month', order_placement_date)::date as month,
+       count(distinct order_id) as orders, count(*) as lines, sum(order_qty) as total_qty
+from ({_SILVER}) where promo_code is not null and order_placement_date is not null group by 1, 2
+"""
+
+ORDER_LINE_VERSIONS_SQL = f"""
+with v as (
+  select order_id, order_placement_date, product_id, count(distinct order_qty) as versions,
+         count(*) as rows, min(order_qty) as min_qty, max(order_qty) as max_qty
+  from ({orders.CLEAN_ORDERS_SQL}) where is_valid_customer
+  group by 1, 2, 3 having count(distinct order_qty) >= 2
+)
+select v.*, s.order_qty as final_qty
+from v left join ({_SILVER}) s
+  on v.order_id is not distinct from s.order_id
+ and v.order_placement_date is not distinct from s.order_placement_date
+ and v.product_id is not distinct from s.product_code
+"""
+
+CUSTOMER_CONFLICTS_SQL = """
+select customer_id, count(*) as records,
+       count(distinct struct_pack(n := customer_name is null, a := coalesce(customer_name, ''),
+                                  c := city is null, b := coalesce(city, ''))) as variants,
+       count(distinct city) as cities, min(read_timestamp) as first_read, max(read_timestamp) as last_read
+from customer_records group by customer_id
+having count(distinct struct_pack(n := customer_name is null, a := coalesce(customer_name, ''),
+                                  c := city is null, b := coalesce(city, ''))) > 1
+"""
+
+CONFLICTING_CITY_FIXES_SQL = """
+select customer_id, count(*) as fixes, count(distinct fixed_city) as distinct_cities,
+       min(fixed_city) as chosen
+from city_fixes where customer_id is not null group by customer_id having count(*) >= 2
+"""
+
+PRODUCT_CODE_COLLISIONS_SQL = f"""
+select product_code, min(product) as product, count(distinct product_id) as product_ids,
+       min(product_id) as min_product_id, max(product_id) as max_product_id
+from ({_PRODUCTS}) where product_code is not null group by 1 having count(distinct product_id) >= 2
+"""
+
+ORPHAN_ORDER_LINES_SQL = f"""
+select s.order_id, s.order_placement_date, s.product_code, s.customer_id,
+       c.customer_id is null as missing_customer, p.product_id is null as missing_product
+from ({_SILVER}) s
+left join ({_CUSTOMERS}) c on s.customer_id = c.customer_id
+left join ({_PRODUCTS}) p on s.product_code = p.product_id
+where c.customer_id is null or p.product_id is null
+"""
+
+LATE_DIMENSION_MEMBERS_SQL = f"""
+with per as (
+  select customer_id, min(read_timestamp) as first_line_read, count(*) as lines
+  from ({_SILVER}) group by 1
+), f as (select customer_id, min(read_timestamp) as first_customer_read from customer_records group by 1)
+select per.customer_id, first_line_read, first_customer_read, lines
+from per left join f on per.customer_id = f.customer_id
+where first_customer_read is null or first_customer_read > first_line_read
+"""
+
+DUPLICATE_KEY_REPORT_SQL = f"""
+select order_id, product_code, count(*) as n from ({_SILVER}) group by 1, 2 having count(*) > 1
+"""
+
+TOP_DUPLICATE_KEYS_SQL = f"""
+select row_number() over (order by n desc, order_id asc nulls last, product_code asc nulls last)::int as rank,
+       order_id, product_code, n
+from ({DUPLICATE_KEY_REPORT_SQL}) order by rank limit 10
+"""
+
+DISTINCT_KEY_COUNT_SQL = f"""
+select 'bronze.orders' as table_name, 'customer_id' as column_name,
+       count(distinct customer_id) + max(case when customer_id is null then 1 else 0 end) as distinct_values
+from order_records
+union all
+select 'bronze.orders', 'product_id',
+       count(distinct product_id) + max(case when product_id is null then 1 else 0 end) from order_records
+union all
+select 'silver.customers', 'customer_id',
+       count(distinct customer_id) + max(case when customer_id is null then 1 else 0 end) from ({_CUSTOMERS})
+union all
+select 'silver.products', 'product_id',
+       count(distinct product_id) + max(case when product_id is null then 1 else 0 end) from ({_PRODUCTS})
+"""
+
+ROW_COUNT_RECONCILIATION_SQL = f"""
+select 'bronze.orders' as table_name, (select count(*) from order_records) as row_count
+union all select 'bronze.gross_price', (select count(*) from price_records)
+union all select 'silver.orders', (select count(*) from ({_SILVER}))
+union all select 'silver.orders_quarantine', (select count(*) from ({orders.QUARANTINE_ORDERS_SQL}))
+union all select 'silver.customers', (select count(*) from ({_CUSTOMERS}))
+union all select 'silver.products', (select count(*) from ({_PRODUCTS}))
+union all select 'silver.gross_price', (select count(*) from ({prices.SILVER_PRICES_SQL}))
+union all select 'gold.price_history', (select count(*) from ({prices.PRICE_HISTORY_SQL}))
+union all select 'gold.dim_gross_price', (select count(*) from ({prices.YEARLY_PRICES_SQL}))
+union all select 'gold.fact_orders', (select count(*) from ({gold.GOLD_ORDER_FACT_SQL}))
+union all select 'marts.dim_customers', (select count(*) from ({marts.DIM_CUSTOMERS_SQL}))
+union all select 'marts.dim_products', (select count(*) from ({marts.DIM_PRODUCTS_SQL}))
+union all select 'marts.fact_orders', (select count(*) from ({_FACT}))
+"""

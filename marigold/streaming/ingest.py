@@ -184,8 +184,10 @@ def ingest_drifting(
     them to its own folder ``batch=<id>`` in overwrite mode, so a replayed
     batch replaces its own output instead of appending twice.
     """
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
     files = (
         spark.readStream.format("binaryFile")
+        .schema(listing)
         .option("pathGlobFilter", path_glob)
         .option("recursiveFileLookup", "true")
     )
