@@ -20,6 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LINEAGE = ("read_timestamp", "file_name", "file_size")
+# CSV reading: an unquoted empty field is null, a quoted empty field ("") is
+# empty text (``\N``, the conventional null spelling of exports, is also null).
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "multiLine": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+}
 LINEAGE_TYPES = {"read_timestamp": "timestamp", "file_name": "string", "file_size": "bigint"}
 
 
@@ -64,12 +73,7 @@ def landing_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = (
-            reader.option("header", "true")
-            .option("enforceSchema", "false")
-            .option("multiLine", "true")
-            .option("escape", '"')
-        )
+        reader = reader.options(**CSV_READ_OPTIONS)
     df = reader.format(fmt).load(landing)
     return with_lineage(df, carried_lineage)
 
@@ -149,14 +153,7 @@ def read_drifting_csv(
     One read per distinct header; the union has every column seen."""
     frames = []
     for header, files in sorted(_header_groups(spark, paths).items()):
-        df = (
-            spark.read.schema(text_schema(header))
-            .option("header", "true")
-            .option("enforceSchema", "false")
-            .option("multiLine", "true")
-            .option("escape", '"')
-            .csv(files)
-        )
+        df = spark.read.schema(text_schema(header)).options(**CSV_READ_OPTIONS).csv(files)
         frames.append(with_lineage(df, carried_lineage))
     if not frames:
         return None
