@@ -22,7 +22,6 @@ _DIGITS_ONLY = r"^[0-9]+\z"
 _NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 # Optional minus, digits, optionally a dot and more digits.
 _PLAIN_DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
-_OUTER_SPACE = r"^\s+|\s+\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -38,14 +37,17 @@ def parse_quantity(c: ColumnOrName) -> Column:
     """Quantity text as a double: outer white space ignored, decimal or
     exponent notation accepted; anything else (NaN, words, empty) is null."""
     c = _col(c)
-    stripped = F.regexp_replace(c, _OUTER_SPACE, "")
-    return F.when(c.rlike(_NUMBER), stripped.try_cast("double"))
+    # Spark's cast from text trims outer white space itself.
+    return F.when(c.rlike(_NUMBER), c.try_cast("double"))
 
 
 def is_positive_finite(c: ColumnOrName) -> Column:
-    """True for a number above zero that is neither NaN nor infinite."""
-    c = _col(c)
-    return c.isNotNull() & ~F.isnan(c) & (c > F.lit(0.0)) & (c < F.lit(float("inf")))
+    """True for a number above zero that is neither NaN nor infinite; false
+    for null. Written with a single reference to ``c`` (1/c is positive only
+    for positive finite c; 1/inf is 0, 1/NaN is NaN), so a parsed column
+    inlined by the optimizer is evaluated once."""
+    inverse = F.try_divide(F.lit(1.0), _col(c))
+    return F.coalesce((inverse > F.lit(0.0)) & (inverse < F.lit(float("inf"))), F.lit(False))
 
 
 def strip_weekday_prefix(c: ColumnOrName) -> Column:
@@ -54,12 +56,20 @@ def strip_weekday_prefix(c: ColumnOrName) -> Column:
 
 
 def parse_date(c: ColumnOrName, formats: Sequence[tuple[str, str]]) -> Column:
-    """First layout whose whole-text shape matches and which names a real
-    date; null when none does. ``formats`` pairs a Spark pattern with a regex."""
+    """First layout that matches the whole text as a real date; null when none
+    does. ``formats`` pairs a Spark pattern with a regex the text must also
+    match; consecutive layouts sharing a regex test it once."""
     c = _col(c)
-    return F.coalesce(
-        *[F.when(c.rlike(shape), F.try_to_date(c, pattern)) for pattern, shape in formats]
-    )
+    groups: list[tuple[str, list[Column]]] = []
+    for pattern, shape in formats:
+        if not groups or groups[-1][0] != shape:
+            groups.append((shape, []))
+        groups[-1][1].append(F.try_to_date(c, pattern))
+    tries = [
+        F.when(c.rlike(shape), parsed[0] if len(parsed) == 1 else F.coalesce(*parsed))
+        for shape, parsed in groups
+    ]
+    return tries[0] if len(tries) == 1 else F.coalesce(*tries)
 
 
 def parse_order_date(c: ColumnOrName) -> Column:

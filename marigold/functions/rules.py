@@ -37,8 +37,11 @@ PROTEIN = "Protein"
 # Constant attributes of every customer of this business.
 CUSTOMER_CONSTANTS = {"market": "India", "platform": "Sports Bar", "channel": "Acquisition"}
 
-# Date layouts, tried in order. Each Spark pattern is paired with the whole-text
-# shape it must have, so that padded, unpadded or trailing text never parses.
+# Date layouts, tried in order, each with the whole-text shape it must have.
+# The shapes do the cheap work: padded, unpadded, signed or trailing text
+# never reaches the parser, and since the layouts differ in where their
+# separators sit, at most one parse is attempted per value (a failed parse is
+# costly). The month-name layout requires the capitalised English name.
 _MONTH_NAMES = (
     "January|February|March|April|May|June|July|August|September|October|November|December"
 )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,13 +162,17 @@ def update_silver(
 ) -> None:
     """Clean bronze rows and upsert them into silver and quarantine.
 
-    The quarantine table is only created once there is a row for it."""
-    lines = parse_order_lines(bronze)
-    upsert_lines(newest_versions(route(lines, True)), silver_path, keep_newest=keep_newest)
-    bad = newest_versions(route(lines, False))
-    spark = bronze.sparkSession
-    if read_table(spark, quarantine_path) is not None or not bad.isEmpty():
-        upsert_lines(bad, quarantine_path, keep_newest=keep_newest)
+    The quarantine table is only created once there is a row for it. The
+    parsed rows feed both branches, so they are computed once per run."""
+    lines = parse_order_lines(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        upsert_lines(newest_versions(route(lines, True)), silver_path, keep_newest=keep_newest)
+        bad = newest_versions(route(lines, False))
+        spark = bronze.sparkSession
+        if read_table(spark, quarantine_path) is not None or not bad.isEmpty():
+            upsert_lines(bad, quarantine_path, keep_newest=keep_newest)
+    finally:
+        lines.unpersist()
 
 
 def ingest_bronze_orders(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame:

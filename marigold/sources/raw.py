@@ -9,6 +9,7 @@ Parquet column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ORDER_RECORD_COLUMNS = (
     "order_id",
@@ -44,8 +45,25 @@ def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table landed as a few files with one row group each is read by one task
+    per file, which would leave the per-row parsing that follows on a single
+    core. Only then are rows spread over the cores by a hash of the whole row:
+    deterministic when a task is retried, no sort needed, and no hot key can
+    pile up in one task. A table stored as many files or row groups is left as
+    it is, so large inputs never pay an extra shuffle. Inspecting the
+    partition count plans the scan but runs no job."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df
+
+
 def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_records(spark, data_dir, "order_records")
+    """Landed order lines: the largest table, spread over the cores for parsing."""
+    return spread_scan(read_records(spark, data_dir, "order_records"))
 
 
 def customer_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,39 @@ def upsert_table(
     executor only reruns its own tasks. ``layout`` arranges rows before the
     write (for example clustering by date).
     """
+    # The source feeds the key check, the partition list and the merge:
+    # compute it once (an increment, so bounded by the batch, not the table).
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _upsert(
+            source,
+            path,
+            keys,
+            partition_by=partition_by,
+            null_safe=null_safe,
+            update_columns=update_columns,
+            insert_columns=insert_columns,
+            source_wins=source_wins,
+            layout=layout,
+            check_unique=check_unique,
+        )
+    finally:
+        source.unpersist()
+
+
+def _upsert(
+    source: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    *,
+    partition_by: str | None,
+    null_safe: bool,
+    update_columns: Sequence[str] | None,
+    insert_columns: Mapping[str, str] | None,
+    source_wins: Callable[..., Column] | None,
+    layout: Callable[[DataFrame], DataFrame] | None,
+    check_unique: bool,
+) -> None:
     spark = source.sparkSession
     if check_unique:
         assert_unique(source, keys, what=f"upsert source for {path}")

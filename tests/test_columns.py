@@ -25,6 +25,12 @@ def test_order_dates(spark):
         " 2025/07/01",
         "2025/07/01 ",
         "1/7/2025",
+        "12025/07/01",
+        "+2025/07/01",
+        "-2025/07/01",
+        "JULY 01, 2025",
+        "july 01, 2025",
+        "2025/07/01\n",
         "TBD",
         None,
     ]
@@ -44,11 +50,12 @@ def test_prices_sanitised(spark):
 
 
 def test_quantities(spark):
-    vals = ["2", "2.0", " 3", "1e2", "2.5", "0", "-1", "abc", "NaN", None, "", "NULL", "Infinity", "1e999"]
+    vals = ["2", "2.0", " 3", "3\t", "1e2", "2.5", "+4", "0", "-1", "abc", "NaN", None, "", "NULL",
+            "Infinity", "1e999", "1d", "0x10", "0.0", "-0"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     q = C.parse_quantity("v")
     kept = [r[0] for r in df.select(F.when(C.is_positive_finite(q), q)).collect()]
-    assert kept == [2.0, 2.0, 3.0, 100.0, 2.5] + [None] * 9
+    assert kept == [2.0, 2.0, 3.0, 3.0, 100.0, 2.5, 4.0] + [None] * 13
 
 
 def test_numeric_flag(spark):
