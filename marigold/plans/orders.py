@@ -98,13 +98,20 @@ def clean_order_lines(raw_lines: DataFrame) -> DataFrame:
     return keep_first(parse_order_lines(raw_lines), LINE_COLUMNS, order)
 
 
-def route(lines: DataFrame, valid: bool) -> DataFrame:
+def route(lines: DataFrame, valid: bool, *, quarantine_missing: bool = False) -> DataFrame:
     """The silver (valid customer id) or quarantine (present but malformed id)
-    branch; lines without a customer id go to neither. ``product_id`` becomes
-    ``product_code`` and the flag is dropped."""
+    branch; lines without a customer id go to neither, unless
+    ``quarantine_missing`` sends them to quarantine too. ``product_id``
+    becomes ``product_code`` and the flag is dropped."""
     flag = F.col("is_valid_customer")
+    if valid:
+        keep = flag
+    elif quarantine_missing:
+        keep = ~F.coalesce(flag, F.lit(False))
+    else:
+        keep = ~flag
     return (
-        lines.where(flag if valid else ~flag)
+        lines.where(keep)
         .withColumnRenamed("product_id", "product_code")
         .select(*SILVER_COLUMNS)
     )
@@ -158,7 +165,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def update_silver(
-    bronze: DataFrame, silver_path: str, quarantine_path: str, *, keep_newest: bool = False
+    bronze: DataFrame,
+    silver_path: str,
+    quarantine_path: str,
+    *,
+    keep_newest: bool = False,
+    quarantine_missing: bool = False,
 ) -> None:
     """Clean bronze rows and upsert them into silver and quarantine.
 
@@ -167,7 +179,7 @@ def update_silver(
     lines = parse_order_lines(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         upsert_lines(newest_versions(route(lines, True)), silver_path, keep_newest=keep_newest)
-        bad = newest_versions(route(lines, False))
+        bad = newest_versions(route(lines, False, quarantine_missing=quarantine_missing))
         spark = bronze.sparkSession
         if read_table(spark, quarantine_path) is not None or not bad.isEmpty():
             upsert_lines(bad, quarantine_path, keep_newest=keep_newest)

@@ -20,8 +20,10 @@ from marigold.plans import gold, marts, orders, prices
 from marigold.plans.dimensions import (
     SILVER_CUSTOMERS_SQL,
     SILVER_PRODUCTS_SQL,
+    chosen_city_fixes,
     clean_customers,
     clean_products,
+    newest_record,
     silver_customers,
     silver_products,
 )
@@ -349,6 +351,47 @@ def late_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("customer_id", "first_line_read", "first_customer_read", "lines")
 
 
+def stand_in_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each gold-fact attribute, how many silver order lines had to take
+    its stand-in value because the member or the value was missing, and what
+    share of all lines that is. One pass over the enriched lines."""
+    lines = gold.attach_members(
+        _silver(spark, data_dir), silver_customers(spark, data_dir), silver_products(spark, data_dir)
+    )
+    names = list(gold.STAND_INS)
+    counts = lines.agg(
+        F.count(F.lit(1)).alias("__total"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in names],
+    )
+    stack = ", ".join(f"'{c}', '{gold.STAND_INS[c]}', `{c}`" for c in names)
+    long = counts.selectExpr("__total", f"stack({len(names)}, {stack}) as (column_name, stand_in, lines)")
+    return long.select(
+        "column_name",
+        "stand_in",
+        "lines",
+        F.when(F.col("__total") > 0, F.lit(100.0) * F.col("lines") / F.col("__total")).alias("share_pct"),
+    )
+
+
+def city_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers by where their city came from: the customer record
+    itself ('recorded'), a manual correction ('corrected'), or nowhere
+    ('missing')."""
+    records = raw.customer_records(spark, data_dir)
+    newest = newest_record(records, "customer_id", ("customer_name", "city", "file_name"))
+    fixes = chosen_city_fixes(raw.city_fixes(spark, data_dir)).select(
+        F.col("customer_id").alias("__fid"), F.lit(True).alias("__fixed")
+    )
+    df = newest.select("customer_id", C.clean_city("city").alias("city"))
+    df = df.join(fixes, df["customer_id"] == fixes["__fid"], "left")
+    source = (
+        F.when(F.col("city").isNotNull(), "recorded")
+        .when(F.col("__fixed").isNotNull(), "corrected")
+        .otherwise("missing")
+    )
+    return df.groupBy(source.alias("city_source")).agg(F.count(F.lit(1)).alias("customers"))
+
+
 # ------------------------------------------------------------ keys and counts
 
 
@@ -687,3 +730,46 @@ union all select 'marts.dim_customers', (select count(*) from ({marts.DIM_CUSTOM
 union all select 'marts.dim_products', (select count(*) from ({marts.DIM_PRODUCTS_SQL}))
 union all select 'marts.fact_orders', (select count(*) from ({_FACT}))
 """
+
+STAND_IN_USAGE_SQL = f"""
+with o as ({_SILVER}), c as ({_CUSTOMERS}), p as ({_PRODUCTS}),
+l as (
+  select o.customer_id, o.product_code as product_id, c.customer_name, c.city, c.market,
+         p.product, p.category, p.division
+  from o left join c on o.customer_id = c.customer_id left join p on o.product_code = p.product_id
+), n as (select count(*) as total from l)
+select column_name, stand_in, lines,
+       case when (select total from n) > 0 then 100.0 * lines / (select total from n) end as share_pct
+from (
+  select 'customer_id' as column_name, '-1' as stand_in, count(*) filter (where customer_id is null) as lines, 1 as k from l
+  union all select 'product_id', 'UNKNOWN', count(*) filter (where product_id is null), 2 from l
+  union all select 'customer_name', 'Unassigned', count(*) filter (where customer_name is null), 3 from l
+  union all select 'city', 'Unknown', count(*) filter (where city is null), 4 from l
+  union all select 'market', 'Unknown', count(*) filter (where market is null), 5 from l
+  union all select 'product', 'Unassigned', count(*) filter (where product is null), 6 from l
+  union all select 'category', 'Unassigned', count(*) filter (where category is null), 7 from l
+  union all select 'division', 'Unassigned', count(*) filter (where division is null), 8 from l
+)
+"""
+
+CITY_SOURCE_REPORT_SQL = """
+with newest as (
+  select * from customer_records
+  qualify row_number() over (partition by customer_id
+    order by read_timestamp desc nulls last, customer_name asc nulls last, city asc nulls last,
+             file_name asc nulls last) = 1
+), fixes as (
+  select customer_id from city_fixes where customer_id is not null
+  group by customer_id having min(fixed_city) is not null
+), c as (
+  select n.customer_id,
+         case when n.city in ('Bengaluru', 'Hyderabad', 'New Delhi', 'Bengaluruu', 'Bengalore',
+                              'Hyderabadd', 'Hyderbad', 'NewDelhi', 'NewDheli', 'NewDelhee')
+              then true else false end as recorded,
+         f.customer_id is not null as fixed
+  from newest n left join fixes f on n.customer_id = f.customer_id
+)
+select case when recorded then 'recorded' when fixed then 'corrected' else 'missing' end as city_source,
+       count(*) as customers
+from c group by 1
+"""

@@ -84,3 +84,24 @@ def test_stream_keeps_newest_version_whatever_the_arrival_order(spark, scratch):
     got = orders.read_lines(spark, silver).collect()
     assert [(r.order_id, r.order_qty, r.file_name) for r in got] == [("ORD1", 7.0, "x")]
     assert [r.order_id for r in orders.read_lines(spark, quarantine).collect()] == ["ORD2"]
+
+
+def test_csv_snapshot_and_listing(spark, scratch):
+    from marigold.sources.files import ingest_csv_snapshot, list_files
+
+    landing = f"{scratch}/prices"
+    cols = ["product_id", "month", "gross_price"]
+    write_csv(landing, "gross_price_1.csv", cols, [["10", "2024/01/01", '"1,200"'], ["11", "n/a", '""']])
+    write_csv(landing, "gross_price_2.csv", cols, [["10", "01/02/2024", "84.50"]])
+    with open(f"{landing}/_SUCCESS", "w"):
+        pass
+    bronze = ingest_csv_snapshot(spark, f"{landing}/*.csv", f"{scratch}/bronze")
+    rows = sorted((r.file_name, r.product_id, r.gross_price) for r in bronze.collect())
+    assert rows == [
+        ("gross_price_1.csv", "10", "1,200"),
+        ("gross_price_1.csv", "11", ""),
+        ("gross_price_2.csv", "10", "84.50"),
+    ]
+    assert dict(bronze.dtypes)["gross_price"] == "string"
+    listed = {r.file_name: r.file_size for r in list_files(spark, landing, "*.csv").collect()}
+    assert listed == {n: os.path.getsize(f"{landing}/{n}") for n in ("gross_price_1.csv", "gross_price_2.csv")}

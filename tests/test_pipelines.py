@@ -224,3 +224,13 @@ def test_append_flow_appends_again(spark, scratch):
     q = spark.read.parquet(f"{scratch}/q")
     assert q.count() == 2 and "is_valid_customer" in q.columns
     assert q.where(F.col("is_valid_customer")).count() == 0
+
+
+def test_missing_customers_can_be_quarantined(spark):
+    raw = spark.createDataFrame(
+        [order("ORD1", "2025/07/01", None, "10", "1"), order("ORD2", "2025/07/01", "X", "10", "1")],
+        ORDER_SCHEMA,
+    )
+    lines = orders.parse_order_lines(raw)
+    assert orders.route(lines, False).count() == 1
+    assert orders.route(lines, False, quarantine_missing=True).count() == 2
