@@ -176,6 +176,7 @@ def update_silver(
 
     The quarantine table is only created once there is a row for it. The
     parsed rows feed both branches, so they are computed once per run."""
+    bronze = raw.spread_scan(bronze, raw.ORDER_IDENTITY)
     lines = parse_order_lines(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         upsert_lines(newest_versions(route(lines, True)), silver_path, keep_newest=keep_newest)

@@ -25,6 +25,23 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SPARK_DEFAULT_LISTING_PARALLELISM = "10000"
+
+
+def tune_file_listing(spark: SparkSession) -> None:
+    """List many explicit files with one task per core, not one per file.
+
+    A micro-batch of landing files is read as an explicit list of paths, and
+    Spark checks them with a listing job of up to 10,000 tasks, one per path:
+    for thousands of small files the task overhead dwarfs the reads. Listing
+    stays parallel (it matters on object stores), just in core-sized tasks.
+    A value the user has set is left alone."""
+    current = spark.conf.get(_LISTING_PARALLELISM, _SPARK_DEFAULT_LISTING_PARALLELISM)
+    if current == _SPARK_DEFAULT_LISTING_PARALLELISM:
+        cores = max(8, spark.sparkContext.defaultParallelism)
+        spark.conf.set(_LISTING_PARALLELISM, str(cores))
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; on a local session without one, a new

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marigold.session import tune_file_listing
 from marigold.sources.tables import overwrite_snapshot
 from marigold.streaming.ingest import CSV_READ_OPTIONS, with_lineage
 
@@ -18,6 +19,7 @@ def read_csv_files(spark: SparkSession, paths: str | list[str], *, infer_types:
     """Rows of every CSV file matching ``paths`` (globs allowed), with a header,
     plus lineage: the read time (one value for the whole read), file name and
     file size. Headers must agree across files."""
+    tune_file_listing(spark)
     reader = spark.read.options(**{k: v for k, v in CSV_READ_OPTIONS.items() if k != "enforceSchema"})
     reader = reader.option("inferSchema", "true" if infer_types else "false")
     return with_lineage(reader.csv(paths), carried=False)

@@ -63,12 +63,13 @@ def spread_scan(df: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     return df
 
 
+# Columns that nearly identify a landed order line and that every job reads.
+ORDER_IDENTITY = ("order_id", "product_id", "order_placement_date", "read_timestamp", "file_name")
+
+
 def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed order lines: the largest table, spread over the cores for parsing."""
-    return spread_scan(
-        read_records(spark, data_dir, "order_records"),
-        ("order_id", "product_id", "order_placement_date", "read_timestamp", "file_name"),
-    )
+    return spread_scan(read_records(spark, data_dir, "order_records"), ORDER_IDENTITY)
 
 
 def customer_records(spark: SparkSession, data_dir: str) -> DataFrame:

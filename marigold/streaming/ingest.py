@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marigold.session import tune_file_listing
+
 LINEAGE = ("read_timestamp", "file_name", "file_size")
 # CSV reading: an unquoted empty field is null, a quoted empty field ("") is
 # empty text (``\N``, the conventional null spelling of exports, is also null).
@@ -67,6 +69,7 @@ def landing_stream(
     differs fails the stream instead of shifting values between columns.
     ``path_glob`` restricts the files taken from the landing folder.
     """
+    tune_file_listing(spark)
     reader = spark.readStream.schema(text_schema(columns) if fmt == "csv" else _typed(columns))
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
@@ -181,6 +184,7 @@ def ingest_drifting(
     them to its own folder ``batch=<id>`` in overwrite mode, so a replayed
     batch replaces its own output instead of appending twice.
     """
+    tune_file_listing(spark)
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     files = (
         spark.readStream.format("binaryFile")
