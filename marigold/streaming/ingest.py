@@ -173,7 +173,7 @@ def ingest_drifting(
     checkpoint: str,
     *,
     carried_lineage: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 2000,
     path_glob: str = "*.csv",
 ) -> None:
     """Ingest CSV files whose headers change over time into a bronze table
@@ -182,7 +182,9 @@ def ingest_drifting(
     The stream tracks only file paths (no content is read by the file
     listing). Each micro-batch reads its files grouped by header and writes
     them to its own folder ``batch=<id>`` in overwrite mode, so a replayed
-    batch replaces its own output instead of appending twice.
+    batch replaces its own output instead of appending twice. A micro-batch
+    takes at most ``max_files_per_trigger`` files, which bounds the file list
+    the driver handles at once.
     """
     tune_file_listing(spark)
     listing = "path string, modificationTime timestamp, length bigint, content binary"
