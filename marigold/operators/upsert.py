@@ -1,10 +1,12 @@
-"""Upsert (merge) of a source frame into a target frame, as one join.
+"""Upsert (merge) of a source frame into a target frame.
 
 ``merge_rows`` returns the merged rows; writing them is left to the caller
-(see ``marigold.sources.tables.upsert_table``). The merge is a full outer join
-on the key with a presence marker on each side, so matched rows can take every
-source value, nulls included, and rows present on one side only pass through.
-Nothing is ever deleted.
+(see ``marigold.sources.tables.upsert_table``). Matched rows can take every
+source value, nulls included, and rows present on one side only pass
+through. Nothing is ever deleted. The merge is written as three joins in
+which the source is the small side, rather than as one full outer join
+(which no broadcast can serve), so merging a daily increment into a large
+table shuffles only the increment.
 """
 
 from __future__ import annotations
@@ -16,8 +18,6 @@ from pyspark.sql import functions as F
 
 _T = "__t_"
 _S = "__s_"
-_T_HERE = "__t_present"
-_S_HERE = "__s_present"
 
 
 def _key_condition(keys: Sequence[str], null_safe: bool) -> Column:
@@ -65,14 +65,25 @@ def merge_rows(
     tcols = list(target.columns)
     scols = list(source.columns)
     out_cols = tcols + [c for c in scols if c not in tcols]
-
-    t = target.select(*[F.col(c).alias(_T + c) for c in tcols], F.lit(True).alias(_T_HERE))
-    s = source.select(*[F.col(c).alias(_S + c) for c in scols], F.lit(True).alias(_S_HERE))
-    joined = t.join(s, _key_condition(keys, null_safe), "full_outer")
-
-    t_here = F.col(_T_HERE).isNotNull()
-    s_here = F.col(_S_HERE).isNotNull()
-    matched = t_here & s_here
+    types = {c: (target.schema[c] if c in tcols else source.schema[c]).dataType for c in out_cols}
+
+    t = target.select(*[F.col(c).alias(_T + c) for c in tcols])
+    s = source.select(*[F.col(c).alias(_S + c) for c in scols])
+    cond = _key_condition(keys, null_safe)
+
+    # Three disjoint parts, each a join whose small side is the source (or
+    # its matched keys), so a small increment is broadcast and the large
+    # target is scanned but never shuffled.
+    # Both target-side joins broadcast the same source frame, so Spark
+    # builds the broadcast once and reuses it.
+    untouched = t.join(s, cond, "left_anti").select(
+        *[
+            (F.col(_T + c) if c in tcols else F.lit(None)).cast(types[c]).alias(c)
+            for c in out_cols
+        ]
+    )
+
+    matched = t.join(s, cond, "inner")
 
     def src(c: str) -> Column:
         return F.col(_S + c)
@@ -80,30 +91,32 @@ def merge_rows(
     def tgt(c: str) -> Column:
         return F.col(_T + c)
 
-    take_source = matched if source_wins is None else (matched & source_wins(src, tgt))
-    updatable = set(scols if update_columns is None else update_columns) | set(keys)
+    take_source = F.lit(True) if source_wins is None else source_wins(src, tgt)
+    updatable = set(scols if update_columns is None else update_columns)
+    merged_exprs = []
+    for c in out_cols:
+        if c in keys:
+            value = tgt(c)
+        else:
+            kept = tgt(c) if c in tcols else F.lit(None)
+            value = F.when(take_source, src(c)).otherwise(kept) if c in updatable and c in scols else kept
+        merged_exprs.append(value.cast(types[c]).alias(c))
+    updated = matched.select(*merged_exprs)
+
+    matched_keys = matched.select(*[F.col(_S + k).alias("__m_" + k) for k in keys])
+    new_cond = None
+    for k in keys:
+        eq = F.col(_S + k).eqNullSafe(F.col("__m_" + k)) if null_safe else F.col(_S + k) == F.col("__m_" + k)
+        new_cond = eq if new_cond is None else new_cond & eq
+    fresh = s.join(matched_keys, new_cond, "left_anti")
 
     def inserted(c: str) -> Column:
         if insert_columns is not None:
             return src(insert_columns[c]) if c in insert_columns else F.lit(None)
         return src(c) if c in scols else F.lit(None)
 
-    exprs = []
-    for c in out_cols:
-        in_t = c in tcols
-        if c in keys:
-            value = F.when(t_here, tgt(c)).otherwise(src(c))
-        else:
-            kept = tgt(c) if in_t else F.lit(None)
-            updated = src(c) if (c in updatable and c in scols) else kept
-            value = (
-                F.when(take_source, updated)
-                .when(t_here, kept)
-                .otherwise(inserted(c))
-            )
-        dtype = (target.schema[c] if in_t else source.schema[c]).dataType
-        exprs.append(value.cast(dtype).alias(c))
-    return joined.select(*exprs)
+    inserted_rows = fresh.select(*[inserted(c).cast(types[c]).alias(c) for c in out_cols])
+    return untouched.unionByName(updated).unionByName(inserted_rows)
 
 
 def newest_wins(order: Sequence[tuple[str, str]]) -> Callable[..., Column]:

@@ -22,7 +22,13 @@ from marigold.operators.layout import cluster_by
 from marigold.operators.upsert import newest_wins
 from marigold.session import new_workspace
 from marigold.sources import raw
-from marigold.sources.tables import append_evolving, append_if_nonempty, read_table, upsert_table
+from marigold.sources.tables import (
+    append_evolving,
+    append_if_nonempty,
+    read_table,
+    table_exists,
+    upsert_table,
+)
 from marigold.streaming.ingest import ingest_landing, read_bronze
 
 CLEAN_COLUMNS = (
@@ -182,7 +188,7 @@ def update_silver(
         upsert_lines(newest_versions(route(lines, True)), silver_path, keep_newest=keep_newest)
         bad = newest_versions(route(lines, False, quarantine_missing=quarantine_missing))
         spark = bronze.sparkSession
-        if read_table(spark, quarantine_path) is not None or not bad.isEmpty():
+        if table_exists(spark, quarantine_path) or not bad.isEmpty():
             upsert_lines(bad, quarantine_path, keep_newest=keep_newest)
     finally:
         lines.unpersist()

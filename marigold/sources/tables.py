@@ -32,6 +32,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table with at least one data file is at ``path`` (reads one
+    footer, not all of them)."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
 def overwrite_snapshot(df: DataFrame, path: str, schema_policy: str = "replace") -> None:
     """Replace every row of the table.
 
