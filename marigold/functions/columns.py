@@ -172,11 +172,3 @@ def line_id(order_id: ColumnOrName, product_id: ColumnOrName) -> Column:
 def days_between_midnight(ts: ColumnOrName, d: ColumnOrName) -> Column:
     """Microseconds from 00:00 UTC of date ``d`` to timestamp ``ts``."""
     return F.unix_micros(_col(ts)) - F.unix_date(_col(d)).cast("long") * F.lit(86_400_000_000)
-
-
-def nulls_last_asc(c: ColumnOrName) -> Column:
-    return _col(c).asc_nulls_last()
-
-
-def nulls_last_desc(c: ColumnOrName) -> Column:
-    return _col(c).desc_nulls_last()

@@ -9,8 +9,6 @@ each target so a normal load skips files it has already taken.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,9 +102,6 @@ def load_by_column_name(
 
 # ------------------------------------------------------------ reload modes
 
-LOADED_FILES_SCHEMA = "file_path string, rows bigint, step int"
-
-
 def load_staged_rows(
     staged_rows: DataFrame, target: str, mode: str, step: int, *, file_column: str = "file_path"
 ) -> int:
@@ -193,7 +188,3 @@ def create_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
     loaded tables, so they always show the current rows)."""
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
