@@ -247,9 +247,13 @@ def append_flow(bronze: DataFrame, silver_path: str, quarantine_path: str) -> No
     """Append-only form of the silver job: cleaned valid lines are appended
     to silver (``product_id`` kept, no newest-version step) and malformed ones,
     flag kept, to quarantine when there are any. Reruns append again."""
-    lines = clean_order_lines(bronze)
-    append_evolving(lines.where(F.col("is_valid_customer")).drop("is_valid_customer"), silver_path)
-    append_if_nonempty(lines.where(~F.col("is_valid_customer")), quarantine_path)
+    bronze = raw.spread_scan(bronze, raw.ORDER_IDENTITY)
+    lines = clean_order_lines(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_evolving(lines.where(F.col("is_valid_customer")).drop("is_valid_customer"), silver_path)
+        append_if_nonempty(lines.where(~F.col("is_valid_customer")), quarantine_path)
+    finally:
+        lines.unpersist()
 
 
 def orders_append_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,13 @@ def spread_scan(df: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     table stored as many files or row groups is left as it is, so large inputs
     never pay an extra shuffle. Inspecting the partition count plans the scan
     but runs no job."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the scan's partitions: leave it as is.
+        return df
+    if tasks < cores:
         return df.repartition(cores, F.xxhash64(*[F.col(c) for c in identity]))
     return df
 
