@@ -128,7 +128,7 @@ def products_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path).select(*PRODUCT_COLUMNS)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ the results stated in SQL (DuckDB)
 
 
 def _title_case_sql(expr: str) -> str:

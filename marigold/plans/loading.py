@@ -81,7 +81,7 @@ def load_audit(spark: SparkSession, data_dir: str, as_of=None, hours: int = 24)
     return wh.load_audit_report(raw.staged_files(spark, data_dir), loaded, as_of_col, hours)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ the results stated in SQL (DuckDB)
 
 LOAD_AUDIT_SQL = """
 with loaded as (

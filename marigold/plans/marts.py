@@ -333,7 +333,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.unionByName(codes)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ the results stated in SQL (DuckDB)
 
 REVENUE_FACT_SQL = f"""
 with o as ({orders.SILVER_ORDERS_SQL}), p as ({prices.YEARLY_PRICES_SQL})

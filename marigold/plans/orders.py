@@ -303,7 +303,7 @@ def silver_replay_by_batch(spark: SparkSession, data_dir: str, steps: int = 12)
     return read_lines(spark, silver)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ the results stated in SQL (DuckDB)
 # Independent statements of what the order queries return, over the raw
 # tables registered as views under their own names.
 

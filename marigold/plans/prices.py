@@ -132,7 +132,7 @@ def prices_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, paths["yearly"]).select(*YEARLY_COLUMNS)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ the results stated in SQL (DuckDB)
 
 SILVER_PRICES_SQL = f"""
 with products as ({SILVER_PRODUCTS_SQL})

@@ -499,7 +499,7 @@ def approx_quantity_quantiles(
     )
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------ the results stated in SQL (DuckDB)
 
 _SILVER = orders.SILVER_ORDERS_SQL
 _FACT = marts.REVENUE_FACT_SQL
