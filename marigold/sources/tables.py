@@ -156,8 +156,23 @@ def _upsert(
     check_unique: bool,
 ) -> None:
     spark = source.sparkSession
-    if check_unique:
-        assert_unique(source, keys, what=f"upsert source for {path}")
+    touched: list | None = None
+    if check_unique or partition_by:
+        # One aggregation answers both questions: is any key repeated, and
+        # which partitions does the source touch (bounded by the calendar).
+        group = list(keys) + ([partition_by] if partition_by and partition_by not in keys else [])
+        per_key = source.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
+        parts = []
+        if partition_by:
+            parts = [
+                F.collect_set(partition_by).alias("__parts"),
+                F.max(F.col(partition_by).isNull().cast("int")).alias("__null_part"),
+            ]
+        summary = per_key.agg(F.max("__n").alias("__most"), *parts).first()
+        if check_unique and (summary["__most"] or 0) > 1:
+            assert_unique(source, keys, what=f"upsert source for {path}")
+        if partition_by:
+            touched = list(summary["__parts"] or []) + ([None] if summary["__null_part"] else [])
     arrange = layout or (lambda d: d)
     target = read_table(spark, path)
 
@@ -170,9 +185,6 @@ def _upsert(
         return
 
     if partition_by:
-        # The distinct partition values of an increment: bounded by the
-        # calendar, not by the data volume.
-        touched = [r[0] for r in source.select(partition_by).distinct().collect()]
         values = [v for v in touched if v is not None]
         cond = F.col(partition_by).isin(values) if values else F.lit(False)
         if len(values) < len(touched):
