@@ -9,7 +9,7 @@ partition overwrite, so a daily increment rewrites a few days, not the table.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -94,8 +94,11 @@ def append_if_nonempty(df: DataFrame, path: str) -> bool:
     return True
 
 
-def _staging_path(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/staging-{uuid.uuid4().hex}"
+def _staging_path(spark: SparkSession, target: str) -> str:
+    """One staging folder per target table, overwritten by each upsert, so a
+    stream of thousands of micro-batches keeps a single staged copy."""
+    digest = hashlib.sha1(target.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/staging/{digest}"
 
 
 def upsert_table(
@@ -200,7 +203,7 @@ def _upsert(
         insert_columns=insert_columns,
         source_wins=source_wins,
     )
-    staging = _staging_path(spark)
+    staging = _staging_path(spark, path)
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     writer = arrange(staged).write.mode("overwrite")
