@@ -48,8 +48,11 @@ def interleave_bits(a: Column, b: Column, bits: int) -> Column:
 def zorder_by(df: DataFrame, first: Column, second: Column, bits: int = 6) -> DataFrame:
     """Co-locate rows close in both ``first`` and ``second`` (numeric columns):
     bucket each by sampled quantiles, interleave the bucket bits, then range
-    partition and sort on that code. Rows are unchanged."""
+    partition and sort on that code. The two columns follow the code in the
+    range key, so a heavy cell of the grid is still split over several tasks
+    instead of landing in one file. Rows are unchanged."""
     n = 1 << bits
     z = interleave_bits(ordered_buckets(df, first, n), ordered_buckets(df, second, n), bits)
     out = df.withColumn(_Z, z)
-    return out.repartitionByRange(F.col(_Z)).sortWithinPartitions(_Z).drop(_Z)
+    key = [F.col(_Z), first.asc_nulls_last(), second.asc_nulls_last()]
+    return out.repartitionByRange(*key).sortWithinPartitions(*key).drop(_Z)
