@@ -25,8 +25,20 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+def apply_recommended(spark: SparkSession) -> None:
+    """Set the recommended runtime settings on an existing session."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SPARK_DEFAULT_LISTING_PARALLELISM = "10000"
+_SPARK_DEFAULTdef apply_recommended(spark: SparkSession) -> None:
+    """Set the recommended runtime settings on an existing session."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
+_LISTING_PARALLELISM = "10000"
 
 
 def tune_file_listing(spark: SparkSession) -> None:

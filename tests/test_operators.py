@@ -115,3 +115,11 @@ def test_layouts_keep_rows(spark):
     c = cluster_by(df, ["d"], spread=["customer_id"])
     for out in (z, c):
         assert out.exceptAll(df).count() == 0 and df.exceptAll(out).count() == 0
+
+
+def test_recommended_settings_apply(spark):
+    from marigold.session import RECOMMENDED_CONF, apply_recommended
+
+    apply_recommended(spark)
+    for key, value in RECOMMENDED_CONF.items():
+        assert spark.conf.get(key) == value
