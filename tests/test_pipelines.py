@@ -234,3 +234,22 @@ def test_missing_customers_can_be_quarantined(spark):
     lines = orders.parse_order_lines(raw)
     assert orders.route(lines, False).count() == 1
     assert orders.route(lines, False, quarantine_missing=True).count() == 2
+
+
+def test_prefix_then_all_equals_one_run(spark, data_root, scratch):
+    import os
+
+    from marigold.sources import raw
+
+    data_dir = os.path.join(data_root, "odd")
+    records = raw.order_records(spark, data_dir)
+    cut = records.agg(F.percentile_approx("read_timestamp", 0.5)).first()[0]
+    silver, quarantine = f"{scratch}/s", f"{scratch}/q"
+    orders.update_silver(records.where(F.col("read_timestamp") <= cut), silver, quarantine)
+    orders.update_silver(records, silver, quarantine)
+    got = orders.read_lines(spark, silver)
+    want = orders.silver_lines(records)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    bad = orders.read_lines(spark, quarantine)
+    want_bad = orders.quarantine_lines(records)
+    assert bad.exceptAll(want_bad).count() == 0 and want_bad.exceptAll(bad).count() == 0
