@@ -105,3 +105,28 @@ def test_csv_snapshot_and_listing(spark, scratch):
     assert dict(bronze.dtypes)["gross_price"] == "string"
     listed = {r.file_name: r.file_size for r in list_files(spark, landing, "*.csv").collect()}
     assert listed == {n: os.path.getsize(f"{landing}/{n}") for n in ("gross_price_1.csv", "gross_price_2.csv")}
+
+
+def test_stream_resumes_from_checkpoint(spark, scratch):
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    silver, quarantine = f"{scratch}/silver", f"{scratch}/quarantine"
+    cols = COLUMNS + ["read_timestamp", "file_name", "file_size"]
+    write_csv(landing, "1.csv", cols, [["ORD1", "2025/07/01", "1", "10", "3", "", "2025-07-03T00:00:00Z", "a", "1"]])
+    write_csv(landing, "2.csv", cols, [["ORD2", "2025/07/01", "2", "10", "1", "", "2025-07-03T00:00:00Z", "b", "1"]])
+
+    def run():
+        stream = landing_stream(spark, landing, cols, carried_lineage=True, max_files_per_trigger=1)
+        stream_orders_to_silver(stream, silver, quarantine, ckpt)
+
+    run()
+    # A later file brings a newer version of ORD1 and a new line; an older
+    # version of ORD2 arrives too and must not win.
+    write_csv(landing, "3.csv", cols, [
+        ["ORD1", "2025/07/01", "1", "10", "4", "", "2025-07-05T00:00:00Z", "c", "1"],
+        ["ORD2", "2025/07/01", "2", "10", "9", "", "2025-07-01T00:00:00Z", "d", "1"],
+        ["ORD3", "2025/07/02", "3", "20", "2", "", "2025-07-05T00:00:00Z", "c", "1"],
+    ])
+    run()
+    run()
+    got = sorted((r.order_id, r.order_qty, r.file_name) for r in orders.read_lines(spark, silver).collect())
+    assert got == [("ORD1", 4.0, "c"), ("ORD2", 1.0, "b"), ("ORD3", 2.0, "c")]
