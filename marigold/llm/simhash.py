@@ -33,6 +33,9 @@ from marigold.session import new_workspace
 from marigold.sources.raw import read_records
 
 HASH_SEED = 42
+#: Words per shingle, and differing bits up to which documents are near-duplicates.
+SHINGLE_WORDS = 3
+MAX_BITS = 2
 #: Hashes unpacked to bits at a time; bounds memory on very long texts.
 VOTES_AT_ONCE = 1 << 16
 
@@ -126,12 +129,12 @@ def group_near_duplicates(docs: DataFrame, key: str, text: str, shingle_words: i
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of near-duplicate documents: 3-word shingles, at most 2 bits apart.
+    """Groups of near-duplicate documents.
 
     Returns doc_id, fingerprint (16 hex digits) and component_id (the smallest
     doc_id that can be reached over such links)."""
     docs = read_records(spark, data_dir, "documents")
-    found = group_near_duplicates(docs, "doc_id", "text", shingle_words=3, max_bits=2)
+    found = group_near_duplicates(docs, "doc_id", "text", SHINGLE_WORDS, MAX_BITS)
     return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
 
 
