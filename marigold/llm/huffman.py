@@ -78,24 +78,26 @@ def encode(ids: np.ndarray, sizes: np.ndarray, codes: np.ndarray, lengths: np.nd
     whole bytes, and the bit offset of each of its blocks."""
     ends_at = np.cumsum(sizes)
     begins_at = ends_at - sizes
-    bits = lengths[ids].astype(np.int64)
-    upto = np.concatenate(([0], np.cumsum(bits)))
+    upto = np.zeros(len(ids) + 1, dtype=np.int64)
+    np.cumsum(lengths[ids], out=upto[1:])
     message_bytes = (upto[ends_at] - upto[begins_at] + 7) // 8
     byte_ends = np.cumsum(message_bytes)
-    bases = (byte_ends - message_bytes) * 8
-    own = upto[:-1] - np.repeat(upto[begins_at], sizes)
-    starts = own + np.repeat(bases, sizes)
+    moved = (byte_ends - message_bytes) * 8 - upto[begins_at]  # by padding before each message
     packed = np.zeros((int(byte_ends[-1]) if len(sizes) else 0) // 4 + 3, dtype=np.uint64)
     if len(ids):
-        # A code touches at most two 32-bit words; each word is the sum of its parts.
+        starts = upto[:-1] + np.repeat(moved, sizes)
+        # A code touches at most two 32-bit words. Codes that start in the same
+        # word fill different bits of it and the next, so they add up.
+        left_aligned = codes << (64 - lengths.astype(np.int64)).clip(max=63).astype(np.uint64)
+        placed = left_aligned[ids] >> (starts & 31).view(np.uint64)
         word = starts >> 5
-        shifted = codes[ids] << (64 - bits - (starts & 31)).astype(np.uint64)
-        first = np.flatnonzero(np.diff(word, prepend=-1))
-        packed[word[first]] = np.add.reduceat(shifted >> np.uint64(32), first)
-        packed[word[first] + 1] += np.add.reduceat(shifted & np.uint64(0xFFFFFFFF), first)
+        first = np.concatenate(([0], np.flatnonzero(word[1:] != word[:-1]) + 1))
+        sums = np.add.reduceat(placed, first)
+        packed[word[first]] = sums >> np.uint64(32)
+        packed[word[first] + 1] += sums & np.uint64(0xFFFFFFFF)
     stream = packed.astype(">u4").tobytes()
     streams = [stream[end - size : end] for end, size in zip(byte_ends.tolist(), message_bytes.tolist())]
-    return streams, [own[a:b:BLOCK] for a, b in zip(begins_at.tolist(), ends_at.tolist())]
+    return streams, [upto[a:b:BLOCK] - upto[a] for a, b in zip(begins_at.tolist(), ends_at.tolist())]
 
 
 def decode(streams: list[bytes], offsets: list[np.ndarray], sizes: np.ndarray, table: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:

@@ -32,8 +32,10 @@ from marigold.sources.raw import read_records
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 #: Words a task remembers with their ids; longer pieces are encoded each time.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_CHARS = 40
+#: Texts split into words at a time; bounds memory.
+TEXTS_AT_ONCE = 200
 
 
 def id_type(ids: int) -> np.dtype:
@@ -43,41 +45,54 @@ def id_type(ids: int) -> np.dtype:
 
 class WordEncoder:
     """Encodes texts with a tokenizer, each distinct word only once where the
-    tokenizer treats words between spaces independently."""
+    tokenizer treats words between spaces, and the stops and commas that end
+    them, independently."""
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
         self.dtype = id_type(self.tokenizer.get_vocab_size())
-        joined, *apart = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("one two\n 3", "one", "two", "3"))
+        joined, *apart = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("one two.,\n 3,", "one", "two", ".,", "3", ","))
         self.by_word = joined == sum(apart, [])
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers of type ``dtype``."""
         if not self.by_word:
             found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [np.array(f.ids, dtype=self.dtype).tobytes() for f in found]
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            self.learn(new[at : at + 10_000])
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in new:
+        out: list[bytes] = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            out += self.join([text.replace("\n", " ").split(" ") for text in texts[at : at + TEXTS_AT_ONCE]])
+        return out
+
+    def join(self, texts: list[list[str]]) -> list[bytes]:
+        known = self.known
+        stems = {word: len(word.rstrip(".,")) for word in set().union(*texts).difference(known)}
+        pieces = {piece for word, size in stems.items() for piece in (word[:size], word[size:])}
+        self.learn(list(pieces.difference(known)))
+        for word, size in stems.items():
+            if size < len(word):
+                known[word] = known[word[:size]] + known[word[size:]]
+        out = [b"".join(map(known.__getitem__, words)) for words in texts]
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        for word, size in stems.items():
             if len(word) > REMEMBERED_CHARS:
-                del self.known[word]
+                known.pop(word, None)
+                known.pop(word[:size], None)
+        known[""] = b""
         return out
 
     def learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, dtype=self.dtype).tobytes()
-        ends = np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(words))) * self.dtype.itemsize
-        start = 0
-        for word, end in zip(words, ends.tolist()):
-            self.known[word] = ids[start:end]
-            start = end
+        for at in range(0, len(words), 1000):
+            group = words[at : at + 1000]
+            found = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, dtype=self.dtype).tobytes()
+            counts = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(group))
+            start = 0
+            for word, end in zip(group, (np.cumsum(counts) * self.dtype.itemsize).tolist()):
+                self.known[word] = ids[start:end]
+                start = end
 
 
 #: The encoder of this Python process; reused between tasks with what it has learnt.
