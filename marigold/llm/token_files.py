@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marigold.llm import huffman
-from marigold.llm.frames import to_frame
+from marigold.llm.frames import in_small_frames
 from marigold.llm.ranges import RANGE, shuffle_partitions, with_id_range
 from marigold.session import new_workspace
 from marigold.sources.raw import read_records
@@ -36,6 +36,8 @@ REMEMBERED_WORDS = 1_000_000
 REMEMBERED_CHARS = 40
 #: Texts split into words at a time; bounds memory.
 TEXTS_AT_ONCE = 200
+#: Keeps words apart while they are encoded together.
+MARK = "|"
 
 
 def id_type(ids: int) -> np.dtype:
@@ -52,7 +54,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         joined, *apart = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("one two.,\n 3,", "one", "two", ".,", "3", ","))
-        self.by_word = joined == sum(apart, [])
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.by_word = joined == sum(apart, []) and len(mark) == 1
+        self.mark = mark[0]
         self.known: dict[str, bytes] = {"": b""}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -84,15 +88,20 @@ class WordEncoder:
         return out
 
     def learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 1000):
-            group = words[at : at + 1000]
-            found = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype=self.dtype).tobytes()
-            counts = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(group))
-            start = 0
-            for word, end in zip(group, (np.cumsum(counts) * self.dtype.itemsize).tolist()):
-                self.known[word] = ids[start:end]
-                start = end
+        """Encode words in long texts, kept apart by a mark of one id."""
+        marked = [w for w in words if MARK in w]
+        for word, found in zip(marked, self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
+        plain = [w for w in words if MARK not in w]
+        groups = [plain[i : i + 300] for i in range(0, len(plain), 300)]
+        texts = [f" {MARK} ".join(group) + f" {MARK}" for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype=self.dtype)
+            ends = np.flatnonzero(ids == self.mark) * self.dtype.itemsize
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(group, ends.tolist(), strict=True):
+                self.known[word] = packed[start:end]
+                start = end + self.dtype.itemsize
 
 
 #: The encoder of this Python process; reused between tasks with what it has learnt.
@@ -167,7 +176,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, path: str, model: st
     spark.createDataFrame(table, "id long, bits long").coalesce(1).write.parquet(f"{path}/codes")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_small_frames(batches):
             ids = np.frombuffer(b"".join(batch["ids"]), dtype)
             streams, offsets = huffman.encode(ids, batch["n_tokens"].to_numpy(), codes, lengths)
             packed = {"stream": streams, "checkpoints": [o.astype("<i8").tobytes() for o in offsets]}
@@ -193,7 +202,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = huffman.decoding_table(lengths)
-        for batch in batches:
+        for batch in in_small_frames(batches):
             sizes = batch["n_tokens"].to_numpy()
             offsets = [np.frombuffer(o, "<i8") for o in batch["checkpoints"]]
             ids = huffman.decode(batch["stream"].tolist(), offsets, sizes, table).astype("<u4").tobytes()
