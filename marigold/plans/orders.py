@@ -84,15 +84,15 @@ def _with_promo(df: DataFrame) -> DataFrame:
 
 def parse_order_lines(raw_lines: DataFrame) -> DataFrame:
     """Typed order lines: bad quantities dropped, customer ids flagged, dates
-    parsed (unparsable dates become null and the line is kept). Repeated
-    lines are not collapsed yet."""
+    parsed (unparsable dates become null and the line is kept). Columns that
+    the files gained later follow unchanged. Repeated lines are not collapsed yet."""
     df = _with_promo(raw_lines)
     return (
         df.withColumn("order_qty", C.parse_quantity("order_qty"))
         .where(C.is_positive_finite("order_qty"))
         .withColumn("is_valid_customer", C.is_digits("customer_id"))
         .withColumn("order_placement_date", C.parse_order_date("order_placement_date"))
-        .select(*CLEAN_COLUMNS)
+        .select(*CLEAN_COLUMNS, *[c for c in df.columns if c not in CLEAN_COLUMNS])
     )
 
 
@@ -116,11 +116,9 @@ def route(lines: DataFrame, valid: bool, *, quarantine_missing: bool = False) ->
         keep = ~F.coalesce(flag, F.lit(False))
     else:
         keep = ~flag
-    return (
-        lines.where(keep)
-        .withColumnRenamed("product_id", "product_code")
-        .select(*SILVER_COLUMNS)
-    )
+    gained = [c for c in lines.columns if c not in CLEAN_COLUMNS]
+    routed = lines.where(keep).withColumnRenamed("product_id", "product_code")
+    return routed.select(*SILVER_COLUMNS, *gained)
 
 
 def newest_versions(lines: DataFrame) -> DataFrame:
@@ -182,7 +180,6 @@ def update_silver(
 
     The quarantine table is only created once there is a row for it. The
     parsed rows feed both branches, so they are computed once per run."""
-    bronze = raw.spread_scan(bronze, raw.ORDER_IDENTITY)
     lines = parse_order_lines(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         upsert_lines(newest_versions(route(lines, True)), silver_path, keep_newest=keep_newest)
@@ -200,13 +197,14 @@ def ingest_bronze_orders(spark: SparkSession, data_dir: str, workspace: str) ->
     bronze = f"{workspace}/bronze/orders"
     ingest_landing(
         spark,
-        data_dir,
+        # A pattern, since the table may be one file or a folder of many.
+        f"{raw.table_path(data_dir, 'order_records')}*",
         bronze,
         f"{workspace}/_checkpoints/bronze_orders",
-        raw.ORDER_RECORD_COLUMNS,
+        raw.read_records(spark, data_dir, "order_records").columns,
         fmt="parquet",
         carried_lineage=True,
-        path_glob="order_records.parquet",
+        path_glob="*.parquet",
     )
     return read_bronze(spark, bronze)
 
@@ -247,7 +245,6 @@ def append_flow(bronze: DataFrame, silver_path: str, quarantine_path: str) -> No
     """Append-only form of the silver job: cleaned valid lines are appended
     to silver (``product_id`` kept, no newest-version step) and malformed ones,
     flag kept, to quarantine when there are any. Reruns append again."""
-    bronze = raw.spread_scan(bronze, raw.ORDER_IDENTITY)
     lines = clean_order_lines(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_evolving(lines.where(F.col("is_valid_customer")).drop("is_valid_customer"), silver_path)

@@ -9,7 +9,6 @@ Parquet column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ORDER_RECORD_COLUMNS = (
     "order_id",
@@ -45,36 +44,9 @@ def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_scan(df: DataFrame, identity: tuple[str, ...]) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table landed as a few files with one row group each is read by one task
-    per file, which would leave the per-row parsing that follows on a single
-    core. Only then are rows spread over the cores by a hash of ``identity``
-    columns (ones every consumer reads, so column pruning still reaches the
-    scan): deterministic when a task is retried, no sort needed, and since
-    the columns nearly identify a row, no hot key can pile up in one task. A
-    table stored as many files or row groups is left as it is, so large inputs
-    never pay an extra shuffle. Inspecting the partition count plans the scan
-    but runs no job."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the scan's partitions: leave it as is.
-        return df
-    if tasks < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in identity]))
-    return df
-
-
-# Columns that nearly identify a landed order line and that every job reads.
-ORDER_IDENTITY = ("order_id", "product_id", "order_placement_date", "read_timestamp", "file_name")
-
-
 def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed order lines: the largest table, spread over the cores for parsing."""
-    return spread_scan(read_records(spark, data_dir, "order_records"), ORDER_IDENTITY)
+    """Landed order lines: the largest table."""
+    return read_records(spark, data_dir, "order_records")
 
 
 def customer_records(spark: SparkSession, data_dir: str) -> DataFrame:

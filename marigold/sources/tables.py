@@ -177,6 +177,9 @@ def _upsert(
         if partition_by:
             touched = list(summary["__parts"] or []) + ([None] if summary["__null_part"] else [])
     arrange = layout or (lambda d: d)
+    staging = _staging_path(spark, path)
+    if _is_pending(spark, staging):
+        _apply_staged(spark, staging, path, partition_by, arrange)
     target = read_table(spark, path)
 
     if target is None:
@@ -203,10 +206,26 @@ def _upsert(
         insert_columns=insert_columns,
         source_wins=source_wins,
     )
-    staging = _staging_path(spark, path)
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    writer = arrange(staged).write.mode("overwrite")
+    merged.write.mode("overwrite").parquet(f"{staging}/rows")
+    _mark_pending(spark, staging, True)
+    _apply_staged(spark, staging, path, partition_by, arrange)
+
+
+def _apply_staged(spark: SparkSession, staging: str, path: str, partition_by: str | None, arrange: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the table, or the partitions present in the staged rows. Staged
+    rows stay pending until this is done: an upsert that finds them pending
+    applies them first, so a write that stopped half-way loses nothing."""
+    writer = arrange(spark.read.parquet(f"{staging}/rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     writer.parquet(path)
+    _mark_pending(spark, staging, False)
+
+
+def _mark_pending(spark: SparkSession, staging: str, pending: bool) -> None:
+    spark.range(1).select(F.lit(pending).alias("pending")).write.mode("overwrite").parquet(f"{staging}/state")
+
+
+def _is_pending(spark: SparkSession, staging: str) -> bool:
+    state = read_table(spark, f"{staging}/state")
+    return state is not None and not state.where("pending").isEmpty()

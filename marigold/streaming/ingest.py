@@ -23,13 +23,14 @@ from marigold.session import tune_file_listing
 
 LINEAGE = ("read_timestamp", "file_name", "file_size")
 # CSV reading: an unquoted empty field is null, a quoted empty field ("") is
-# empty text (``\N``, the conventional null spelling of exports, is also null).
+# empty text. No text stands for null: the marker is a control character that
+# export files do not contain.
 CSV_READ_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
     "multiLine": "true",
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": "\x01",
 }
 LINEAGE_TYPES = {"read_timestamp": "timestamp", "file_name": "string", "file_size": "bigint"}
 

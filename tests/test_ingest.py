@@ -130,3 +130,13 @@ def test_stream_resumes_from_checkpoint(spark, scratch):
     run()
     got = sorted((r.order_id, r.order_qty, r.file_name) for r in orders.read_lines(spark, silver).collect())
     assert got == [("ORD1", 4.0, "c"), ("ORD2", 1.0, "b"), ("ORD3", 2.0, "c")]
+
+
+def test_landed_null_spellings_stay_text(spark, scratch):
+    # Made-up rows: the export's own spelling of null must not be lost.
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w") as f:
+        f.write('a,b\n\\N,1\n"\\N",2\n,3\n"",4\n')
+    ingest_landing(spark, f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/ckpt", ["a", "b"])
+    got = {r["b"]: r["a"] for r in read_bronze(spark, f"{scratch}/bronze").collect()}
+    assert got == {"1": "\\N", "2": "\\N", "3": None, "4": ""}
