@@ -68,6 +68,3 @@ UNKNOWN_CUSTOMER_ID = "-1"
 UNKNOWN_PRODUCT_ID = "UNKNOWN"
 UNKNOWN_TEXT = "Unknown"
 UNASSIGNED_TEXT = "Unassigned"
-
-# Product ids used by order systems as placeholders rather than real products.
-PLACEHOLDER_PRODUCT_IDS = ("88888888", "99999999")

@@ -209,7 +209,7 @@ def ingest_bronze_orders(spark: SparkSession, data_dir: str, workspace: str) ->
     return read_bronze(spark, bronze)
 
 
-def _silver_run(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def write_silver(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     ws = new_workspace(spark, "orders-silver")
     bronze = ingest_bronze_orders(spark, data_dir, ws)
     silver, quarantine = f"{ws}/silver/orders", f"{ws}/silver/orders_quarantine"
@@ -227,14 +227,14 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders after one full run into an empty table, read back."""
-    silver, _ = _silver_run(spark, data_dir)
+    silver, _ = write_silver(spark, data_dir)
     return read_lines(spark, silver)
 
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after one full run, read back (empty if the run
     quarantined nothing)."""
-    _, quarantine = _silver_run(spark, data_dir)
+    _, quarantine = write_silver(spark, data_dir)
     df = read_lines(spark, quarantine)
     if df is None:
         return quarantine_lines(raw.order_records(spark, data_dir)).limit(0)

@@ -16,6 +16,7 @@ from marigold.operators.dedup import keep_first
 from marigold.plans.dimensions import SILVER_PRODUCTS_SQL, clean_products
 from marigold.session import new_workspace
 from marigold.sources import raw
+from marigold.sources.files import ingest_csv_snapshot
 from marigold.sources.tables import overwrite_snapshot, read_table, upsert_table
 
 SILVER_PRICE_COLUMNS = (
@@ -94,19 +95,15 @@ def yearly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_price_per_year(silver_prices(spark, data_dir))
 
 
-def run_price_job(spark: SparkSession, data_dir: str, workspace: str) -> dict[str, str]:
-    """The price job: bronze prices rebuilt from all price records, silver
-    prices and the history replaced as snapshots, then yearly prices upserted
-    from the written silver table (read back, so the join runs once)."""
+def update_prices(bronze: DataFrame, products: DataFrame, workspace: str) -> dict[str, str]:
+    """Silver prices and the history replaced as snapshots, then yearly prices
+    upserted from the written silver table (read back, so the join runs once)."""
+    spark = bronze.sparkSession
     paths = {
-        "bronze": f"{workspace}/bronze/gross_price",
         "silver": f"{workspace}/silver/gross_price",
         "history": f"{workspace}/gold/price_history",
         "yearly": f"{workspace}/gold/dim_gross_price",
     }
-    overwrite_snapshot(raw.price_records(spark, data_dir), paths["bronze"], "replace")
-    bronze = read_table(spark, paths["bronze"])
-    products = clean_products(raw.product_records(spark, data_dir))
     overwrite_snapshot(clean_prices(bronze, products), paths["silver"], "add")
     silver = read_table(spark, paths["silver"])
     overwrite_snapshot(price_history(silver), paths["history"], "replace")
@@ -114,6 +111,21 @@ def run_price_job(spark: SparkSession, data_dir: str, workspace: str) -> dict[st
     return paths
 
 
+def run_price_job(spark: SparkSession, data_dir: str, workspace: str) -> dict[str, str]:
+    """The price job on price records that have been landed in a table."""
+    bronze = f"{workspace}/bronze/gross_price"
+    overwrite_snapshot(raw.price_records(spark, data_dir), bronze, "replace")
+    products = clean_products(raw.product_records(spark, data_dir))
+    return update_prices(read_table(spark, bronze), products, workspace)
+
+
+def run_price_files(spark: SparkSession, files: str, products: DataFrame, workspace: str) -> dict[str, str]:
+    """The price job on landed CSV files (``files`` may hold wildcards): bronze
+    is rebuilt from all of them. ``products`` are the silver products."""
+    bronze = ingest_csv_snapshot(spark, files, f"{workspace}/bronze/gross_price")
+    return update_prices(bronze, products, workspace)
+
+
 # ---------------------------------------------------------------- queries
 
 

@@ -41,31 +41,31 @@ def revenue_by_division_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, priced lines, units and revenue per product division and order year."""
     fact = marts.revenue_fact_frame(spark, data_dir)
     prod = silver_products(spark, data_dir).select(F.col("product_id").alias("__pid"), "division")
-    df = fact.join(prod, fact["product_id"] == prod["__pid"], "left")
-    return df.groupBy(
-        F.coalesce("division", F.lit(rules.UNASSIGNED_TEXT)).alias("division"),
-        F.year("order_placement_date").alias("year"),
-    ).agg(
+    # Summed per product first: the join sees a row per product and year.
+    per = fact.groupBy("product_id", F.year("order_placement_date").alias("year")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("price_inr").alias("priced_lines"),
         F.sum("order_qty").alias("total_qty"),
         F.sum("revenue").alias("revenue"),
     )
+    df = per.join(prod, per["product_id"] == prod["__pid"], "left")
+    sums = [F.sum(c).alias(c) for c in ("lines", "priced_lines", "total_qty", "revenue")]
+    return df.groupBy(F.coalesce("division", F.lit(rules.UNASSIGNED_TEXT)).alias("division"), "year").agg(*sums)
 
 
 def revenue_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, priced lines and revenue per customer city and order month."""
     fact = marts.revenue_fact_frame(spark, data_dir).where(F.col("order_placement_date").isNotNull())
     cust = silver_customers(spark, data_dir).select(F.col("customer_id").alias("__cid"), "city")
-    df = fact.join(cust, fact["customer_id"] == cust["__cid"], "left")
-    return df.groupBy(
-        F.coalesce("city", F.lit(rules.UNKNOWN_TEXT)).alias("city"),
-        C.month_start("order_placement_date").alias("month"),
-    ).agg(
+    # Summed per customer first: a large distributor is one row per month in the join.
+    per = fact.groupBy("customer_id", C.month_start("order_placement_date").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("price_inr").alias("priced_lines"),
         F.sum("revenue").alias("revenue"),
     )
+    df = per.join(cust, per["customer_id"] == cust["__cid"], "left")
+    sums = [F.sum(c).alias(c) for c in ("lines", "priced_lines", "revenue")]
+    return df.groupBy(F.coalesce("city", F.lit(rules.UNKNOWN_TEXT)).alias("city"), "month").agg(*sums)
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

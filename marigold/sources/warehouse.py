@@ -9,6 +9,8 @@ each target so a normal load skips files it has already taken.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,6 +117,7 @@ def load_staged_rows(
     """
     spark = staged_rows.sparkSession
     record = f"{target}_loaded_files"
+    load = uuid.uuid4().hex
     if mode not in ("full", "normal", "force"):
         raise ValueError(f"unknown load mode {mode!r}")
     rows = staged_rows
@@ -124,7 +127,7 @@ def load_staged_rows(
             done = loaded.select(F.col("file_path").alias("__done")).distinct()
             rows = rows.join(done, rows[file_column] == done["__done"], "left_anti")
     per_file = rows.groupBy(F.col(file_column).alias("file_path")).agg(
-        F.count(F.lit(1)).alias("rows"), F.lit(step).alias("step")
+        F.count(F.lit(1)).alias("rows"), F.lit(step).alias("step"), F.lit(load).alias("load")
     )
     write_mode = "overwrite" if mode == "full" else "append"
     rows.drop(file_column).write.mode(write_mode).parquet(target)
@@ -132,7 +135,7 @@ def load_staged_rows(
     taken = read_table(spark, record)
     if taken is None:
         return 0
-    return taken.where((F.col("step") == step) & (F.col("rows") > 0)).count()
+    return taken.where((F.col("load") == load) & (F.col("rows") > 0)).count()
 
 
 # ------------------------------------------------------------ load audit

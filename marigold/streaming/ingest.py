@@ -182,8 +182,9 @@ def ingest_drifting(
 
     The stream tracks only file paths (no content is read by the file
     listing). Each micro-batch reads its files grouped by header and writes
-    them to its own folder ``batch=<id>`` in overwrite mode, so a replayed
-    batch replaces its own output instead of appending twice. A micro-batch
+    them to its own folder ``batch=<stream>-<number>`` in overwrite mode, so a
+    replayed batch replaces its own output instead of appending twice, and
+    several landing folders can feed one table. A micro-batch
     takes at most ``max_files_per_trigger`` files, which bounds the file list
     the driver handles at once.
     """
@@ -205,7 +206,9 @@ def ingest_drifting(
             return
         rows = read_drifting_csv(spark, batch_paths, carried_lineage)
         if rows is not None:
-            rows.write.mode("overwrite").parquet(f"{bronze}/batch={batch_id}")
+            # The stream's own id, which Spark keeps in the checkpoint.
+            stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+            rows.write.mode("overwrite").parquet(f"{bronze}/batch={stream_id}-{batch_id}")
 
     query = (
         paths.writeStream.foreachBatch(write_batch)

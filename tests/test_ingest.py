@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from marigold.plans import orders
+from marigold.plans import orders, prices
 from marigold.streaming.ingest import ingest_drifting, ingest_landing, landing_stream, read_bronze
 from marigold.streaming.silver import stream_orders_to_silver
 
@@ -71,6 +71,23 @@ def test_drifting_headers_bind_by_name(spark, scratch):
     assert {r.order_id: r.channel for r in df.collect()} == {"ORD1": None, "ORD2": None, "ORD3": "web"}
 
 
+def test_price_files_become_yearly_prices(spark, scratch):
+    header = ["product_id", "month", "gross_price"]
+    products = spark.createDataFrame([("10", "c10")], "product_id string, product_code string")
+    write_csv(f"{scratch}/in", "1.csv", header, [["10", "2024/01/01", "5"], ["10", "2024/02/01", "7"], ["99", "2024/02/01", "1"]])
+    for _ in range(2):
+        paths = prices.run_price_files(spark, f"{scratch}/in/*.csv", products, scratch)
+        write_csv(f"{scratch}/in", "2.csv", header, [["10", "2025/02/01", "8"], ["10", "2024/03/01", "6"]])
+    assert {tuple(r) for r in spark.read.parquet(paths["yearly"]).collect()} == {("10", "c10", "2024", 6.0), ("10", "c10", "2025", 8.0)}
+
+
+def test_two_landing_folders_feed_one_table(spark, scratch):
+    for name in ("north", "south"):
+        write_csv(f"{scratch}/{name}", "1.csv", ["order_id"], [[name]])
+        ingest_drifting(spark, f"{scratch}/{name}", f"{scratch}/bronze", f"{scratch}/ckpt-{name}")
+    assert {r.order_id for r in read_bronze(spark, f"{scratch}/bronze").collect()} == {"north", "south"}
+
+
 def test_stream_keeps_newest_version_whatever_the_arrival_order(spark, scratch):
     landing = f"{scratch}/landing"
     cols = COLUMNS + ["read_timestamp", "file_name", "file_size"]

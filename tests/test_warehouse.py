@@ -25,3 +25,9 @@ def test_text_to_double_is_a_cast(spark):
     schema = T.StructType([T.StructField("order_qty", T.DoubleType())])
     df = spark.createDataFrame([("2",)], "order_qty string")
     assert wh.conform_to(df, schema).first()[0] == 2.0
+
+
+def test_loads_that_share_a_step_number_are_counted_apart(spark, scratch):
+    rows = spark.createDataFrame([("a.csv", 1), ("a.csv", 2), ("b.csv", 3)], "file_path string, n int")
+    loads = [wh.load_staged_rows(rows, f"{scratch}/raw", mode, 1) for mode in ("full", "normal", "force")]
+    assert loads == [2, 0, 2] and spark.read.parquet(f"{scratch}/raw").count() == 6
