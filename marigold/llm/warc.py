@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marigold.llm.frames import to_frame
+from marigold.llm.tables import broadcast_if_small, stored
 from marigold.session import new_workspace
 from marigold.sources.raw import read_records
 
@@ -77,30 +78,30 @@ def gzip_members(record: bytes) -> bytes:
     return members[:-1]
 
 
-def plan_revisits(records: DataFrame) -> DataFrame:
-    """Add payload_bytes, payload_digest, record_type and refers_to.
+def with_digests(records: DataFrame) -> DataFrame:
+    """``records`` with payload_bytes and payload_digest; null payloads become empty."""
+    filled = records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
+    return filled.select("*", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
 
-    ``records`` has record_id (unique, comparable), uri and payload (binary).
-    Only digests that occur twice are joined back, so the join side stays small
-    unless the archive is full of copies; adaptive execution splits a digest
-    that many records share."""
-    sized = records.withColumn("payload", F.coalesce("payload", F.lit(b""))).withColumn(
-        "payload_bytes", F.octet_length("payload").cast("long")
-    )
-    sized = sized.withColumn("payload_digest", F.sha2("payload", 256))
+
+def plan_revisits(records: DataFrame, digests: DataFrame) -> DataFrame:
+    """Add record_type and refers_to to ``records``, which have their digests.
+
+    ``digests`` holds record_id (unique, comparable), payload_bytes and
+    payload_digest of the same records. Only digests that occur twice are joined
+    back; payloads are shuffled only where these are too many to send to every
+    executor, and then adaptive execution splits a digest that many records share."""
     firsts = (
-        sized.where(F.col("payload_bytes") >= MIN_REVISIT_BYTES)
+        digests.where(F.col("payload_bytes") >= MIN_REVISIT_BYTES)
         .groupBy("payload_digest")
         .agg(F.min("record_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
-    known = sized.join(firsts, "payload_digest", "left")
+    known = records.join(broadcast_if_small(firsts, "payload_digest"), "payload_digest", "left")
     again = F.col("record_id") != F.col("first_id")
     return known.select(
         *records.columns,
-        "payload_bytes",
-        "payload_digest",
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.when(again, F.col("first_id")).alias("refers_to"),
     )
@@ -117,10 +118,13 @@ def write_warc(records: DataFrame, path: str, id_prefix: str = "urn:record:") ->
             dtype=object,
         )
 
-    total, rows = records.select(F.sum(F.octet_length("payload")), F.count(F.lit(1))).first()
+    records = with_digests(records)
+    digests = records.select("record_id", "payload_bytes", "payload_digest")
+    digests = stored(digests, f"{new_workspace(records.sparkSession, 'digests')}/all")
+    total, rows = digests.select(F.sum("payload_bytes"), F.count(F.lit(1))).first()
     per_file = max(1, int(FILE_BYTES / max(1.0, (total or 0) / max(1, rows))))
-    planned = plan_revisits(records)
-    stored = planned.select(
+    planned = plan_revisits(records, digests)
+    members = planned.select(
         member(
             "record_type",
             F.col("record_id").cast("string"),
@@ -131,7 +135,7 @@ def write_warc(records: DataFrame, path: str, id_prefix: str = "urn:record:") ->
             F.when(F.col("record_type") == "response", F.col("payload")),
         ).cast("string")
     )
-    stored.write.option("lineSep", "\0").option("maxRecordsPerFile", per_file).text(path)
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", per_file).text(path)
 
 
 def inflate(data: bytes, start: int) -> tuple[bytes, int]:
