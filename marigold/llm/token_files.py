@@ -47,13 +47,13 @@ def id_type(ids: int) -> np.dtype:
 
 class WordEncoder:
     """Encodes texts with a tokenizer, each distinct word only once where the
-    tokenizer treats words between spaces, and the stops and commas that end
-    them, independently."""
+    tokenizer treats words between spaces independently. Words keep their
+    punctuation, since adjacent signs can share an id."""
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
         self.dtype = id_type(self.tokenizer.get_vocab_size())
-        joined, *apart = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("one two.,\n 3,", "one", "two", ".,", "3", ","))
+        joined, *apart = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ('one "two).,\n  3%.', "one", '"two).,', "3%."))
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.by_word = joined == sum(apart, []) and len(mark) == 1
         self.mark = mark[0]
@@ -71,19 +71,14 @@ class WordEncoder:
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         known = self.known
-        stems = {word: len(word.rstrip(".,")) for word in set().union(*texts).difference(known)}
-        pieces = {piece for word, size in stems.items() for piece in (word[:size], word[size:])}
-        self.learn(list(pieces.difference(known)))
-        for word, size in stems.items():
-            if size < len(word):
-                known[word] = known[word[:size]] + known[word[size:]]
+        new = list(set().union(*texts).difference(known))
+        self.learn(new)
         out = [b"".join(map(known.__getitem__, words)) for words in texts]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        for word, size in stems.items():
+        for word in new:
             if len(word) > REMEMBERED_CHARS:
                 known.pop(word, None)
-                known.pop(word[:size], None)
         known[""] = b""
         return out
 

@@ -54,6 +54,14 @@ def test_token_files_hold_the_tokenizers_ids(spark, data_dir, texts):
         start += len(ids)
 
 
+def test_words_keep_their_punctuation():
+    encoder = token_files.WordEncoder(token_files.tokenizer_model())
+    # Made-up texts: adjacent signs, and combining marks before a stop.
+    plain = ['He said (to foo). "yes", a%. b', "\u0939\u093f\u0928\u094d\u0926\u0940. cafe\u0301, x\u0332.", "\u0130. foo.\t). 'll., <|endoftext|>.,"]
+    want = [np.array(e.ids, encoder.dtype).tobytes() for e in encoder.tokenizer.encode_batch(plain, add_special_tokens=False)]
+    assert encoder.by_word and encoder(plain) == want
+
+
 def test_tokenizers_that_keep_spaces_encode_whole_texts(texts):
     encoder = token_files.WordEncoder(token_files.tokenizer_model(name="byte_bpe_50k.json"))
     plain = [t or "" for t in texts]
