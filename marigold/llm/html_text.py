@@ -5,7 +5,8 @@ adverts and the like are boilerplate, as are blocks made mostly of links and,
 outside an article element, long blocks with hardly any stop words; long blocks
 with enough stop words are main text. The second pass gives the remaining,
 ambiguous blocks (headings, short lines) the label of the nearest decided
-block of the same part of the page.
+block of the same part of the page; without one, they are main text if
+their article, or the page outside its articles, has text of some length.
 
 Defined results: null, empty and text-free pages give an empty text; broken
 markup is read as far as tags can be made out; nothing is cut short.
@@ -74,16 +75,17 @@ def is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     return not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def blocks_of(html: str) -> list[tuple[str, int, int, bool, bool]]:
-    """(text, link characters, part, boilerplate, in article) per text block.
+def blocks_of(html: str) -> list[tuple[str, int, int, bool, int]]:
+    """(text, link characters, part, boilerplate, article) per text block.
+    Articles are numbered from 1; 0 is outside any.
 
     A part is a stretch of the page in the same article and the same
     boilerplate element, or outside any."""
-    found: list[tuple[str, int, int, bool, bool]] = []
-    opened: list[tuple[str, bool, bool]] = []  # tag, boilerplate, in article
+    found: list[tuple[str, int, int, bool, int]] = []
+    opened: list[tuple[str, bool, int]] = []  # tag, boilerplate, article
     pieces: list[str] = []
     links, in_link, part, at = 0, 0, 0, 0
-    boilerplate = article = False
+    boilerplate, article, articles = False, 0, 0
 
     def flush() -> None:
         nonlocal links
@@ -116,9 +118,11 @@ def blocks_of(html: str) -> list[tuple[str, int, int, bool, bool]]:
             if depth is not None:
                 del opened[depth:]
         elif tag not in ("p", "li", "hr", "dt", "dd", "tr", "td", "th", "option"):  # often left open
-            inside = article or tag in ("article", "main")
-            opened.append((tag, boilerplate or is_boilerplate(tag, token["attributes"], article), inside))
-        boilerplate, article = opened[-1][1:] if opened else (False, False)
+            inside = article
+            if not article and tag in ("article", "main"):
+                inside = articles = articles + 1
+            opened.append((tag, boilerplate or is_boilerplate(tag, token["attributes"], article > 0), inside))
+        boilerplate, article = opened[-1][1:] if opened else (False, 0)
         part += was != (boilerplate, article)
     pieces.append(html[at:])
     flush()
@@ -134,8 +138,6 @@ def stop_words_in(text: str) -> tuple[int, int]:
 def main_text(html: str | None) -> str:
     """The main text of a page, blocks joined by single spaces."""
     blocks = blocks_of(html or "")
-    if any(article and not boilerplate for *_, boilerplate, article in blocks):
-        blocks = [b for b in blocks if b[4]]  # what the page itself calls its article
     stops = [(0, 0) if boilerplate else stop_words_in(text) for text, _, _, boilerplate, _ in blocks]
     # Whether the page's language has the known stop words at all.
     known = sum(n for n, _ in stops) >= PROSE_STOP_WORDS * sum(n for _, n in stops)
@@ -159,8 +161,15 @@ def main_text(html: str | None) -> str:
             elif blocks[i][2] in seen:
                 j, label = seen[blocks[i][2]]
                 nearest[i].append((abs(i - j), not label))
-    # Ties go to main text, and so do parts of the page without any decided block.
-    kept = [not min(near)[1] if near else True for near in nearest]
+    # Short lines add up inside an article, but not outside, where they are scattered.
+    sizes: dict[int, int] = {}
+    for (text, *_, article), label in zip(blocks, labels):
+        if label is not False:
+            before = sizes.get(article, 0)
+            sizes[article] = before + len(text) if article else max(before, len(text))
+    telling = {article for article, size in sizes.items() if size >= SHORT_CHARS}
+    # Ties go to main text.
+    kept = [not min(near)[1] if near else not telling or block[4] in telling for near, block in zip(nearest, blocks)]
     return " ".join(b[0] for b, label, keep in zip(blocks, labels, kept) if (keep if label is None else label))
 
 

@@ -19,6 +19,8 @@ PROSE = "It is the first of the many paragraphs that are here for you and for me
         (f"<div class='cookie-notice'>{PROSE}</div><main><p>{PROSE}<br>x</p></main><section id=comments><p>{PROSE}</section>", f"{PROSE} x"),
         (f"<script>var a='<p>'</script><p>{PROSE}</p><ul><li><a href=x>Elsewhere</a></ul><!-- {PROSE}", PROSE),
         (f"<article><p><b>{PROSE}<form>Mail <input></form><p>End", f"{PROSE} End"),
+        (f"<div id=content><h1>Title</h1><p>{PROSE}</div><article><h3>Other story</h3></article>", f"Title {PROSE}"),
+        (f"<p>{PROSE}</p><article>{'<p>A short line.' * 9}</article>", PROSE + " A short line." * 9),
     ],
 )
 def test_main_text(html, text):
