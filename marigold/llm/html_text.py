@@ -1,7 +1,8 @@
 """Main text of web pages by two passes over their text blocks.
 
 The first pass labels each block by what it is: blocks in navigation, forms,
-adverts and the like are boilerplate, as are blocks made mostly of links and,
+adverts and the like are boilerplate (unless a form, or an element marked only by
+its name, holds most of the page's prose), as are blocks made mostly of links and,
 outside an article element, long blocks with hardly any stop words; long blocks
 with enough stop words are main text. The second pass gives the remaining,
 ambiguous blocks (headings, short lines) the label of the nearest decided
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,8 @@ PROSE_STOP_WORDS = 0.15
 ODD_STOP_WORDS = 0.05
 #: Share of characters inside links from which a block is a list of links.
 LINK_DENSITY = 0.5
+#: How much text of an article outweighs prose in elements that look like boilerplate.
+ARTICLE_WEIGHT = 4
 
 #: Common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -45,13 +49,15 @@ STOP_WORDS = frozenset(
 #: Elements whose content is never shown as text.
 HIDDEN = "script|style|noscript|template|svg|math|title|textarea|select|iframe|object|canvas"
 #: Elements that never hold main text.
-BOILERPLATE_TAGS = frozenset("nav footer aside form header menu dialog button".split())
-#: Words in class, id or role that mark a part of the page as boilerplate.
+BOILERPLATE_TAGS = frozenset("nav footer aside header menu dialog button".split())
+#: Words in class, id or role that mark a part of the page as boilerplate, if its prose doesn't say otherwise.
 BOILERPLATE_NAMES = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus
     footer hidden masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo
     related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Those whose elements hold prose by nature: it counts only if there is none elsewhere.
+DISCUSSION_NAMES = frozenset("comment comments disqus reply replies respond".split())
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -65,33 +71,43 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 
-def is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element starts a part of the page without main text."""
-    if tag in BOILERPLATE_TAGS:
-        return not (tag == "header" and in_article)
-    if tag in ("html", "body") or "=" not in attributes:
-        return False
-    names = " ".join(NAMES.findall(attributes)).lower()
-    return not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+class Mark(NamedTuple):
+    """An element that looks like boilerplate."""
 
+    number: int
+    certain: bool
+    discussion: bool
 
-def blocks_of(html: str) -> list[tuple[str, int, int, bool, int]]:
-    """(text, link characters, part, boilerplate, article) per text block.
+
+def boilerplate_mark(number: int, tag: str, attributes: str, in_article: bool) -> Mark | None:
+    """The mark of an element that seems to start a part of the page without main text."""
+    if tag in BOILERPLATE_TAGS and not (tag == "header" and in_article):
+        return Mark(number, True, False)
+    if tag in ("html", "body", "header") or tag != "form" and "=" not in attributes:
+        return None
+    names = set(re.split(r"[^a-z]+", " ".join(NAMES.findall(attributes)).lower()))
+    if tag != "form" and BOILERPLATE_NAMES.isdisjoint(names):
+        return None
+    return Mark(number, False, not DISCUSSION_NAMES.isdisjoint(names))
+
+
+def blocks_of(html: str) -> list[tuple[str, int, int, tuple[Mark, ...], int]]:
+    """(text, link characters, stretch, marks, article) per text block.
     Articles are numbered from 1; 0 is outside any.
 
-    A part is a stretch of the page in the same article and the same
-    boilerplate element, or outside any."""
-    found: list[tuple[str, int, int, bool, int]] = []
-    opened: list[tuple[str, bool, int]] = []  # tag, boilerplate, article
+    ``marks`` are those of the elements around the block. A stretch of the page
+    has the same article and marks."""
+    found: list[tuple[str, int, int, tuple[Mark, ...], int]] = []
+    opened: list[tuple[str, tuple[Mark, ...], int]] = []  # tag, marks, article
     pieces: list[str] = []
-    links, in_link, part, at = 0, 0, 0, 0
-    boilerplate, article, articles = False, 0, 0
+    links, in_link, stretch, at = 0, 0, 0, 0
+    marks, article, articles = (), 0, 0
 
     def flush() -> None:
         nonlocal links
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            found.append((text, links, part, boilerplate, article))
+            found.append((text, links, stretch, marks, article))
         pieces.clear()
         links = 0
 
@@ -112,7 +128,7 @@ def blocks_of(html: str) -> list[tuple[str, int, int, bool, int]]:
             continue
         flush()
         in_link = False
-        was = boilerplate, article
+        was = marks, article
         if token["close"]:
             depth = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
             if depth is not None:
@@ -121,9 +137,11 @@ def blocks_of(html: str) -> list[tuple[str, int, int, bool, int]]:
             inside = article
             if not article and tag in ("article", "main"):
                 inside = articles = articles + 1
-            opened.append((tag, boilerplate or is_boilerplate(tag, token["attributes"], article > 0), inside))
-        boilerplate, article = opened[-1][1:] if opened else (False, 0)
-        part += was != (boilerplate, article)
+            # Nothing overrules a certain mark, so those inside it don't matter.
+            mark = None if marks and marks[-1].certain else boilerplate_mark(at, tag, token["attributes"], article > 0)
+            opened.append((tag, (*marks, mark) if mark else marks, inside))
+        marks, article = opened[-1][1:] if opened else ((), 0)
+        stretch += was != (marks, article)
     pieces.append(html[at:])
     flush()
     return found
@@ -135,9 +153,47 @@ def stop_words_in(text: str) -> tuple[int, int]:
     return sum(map(STOP_WORDS.__contains__, words)), len(words)
 
 
+def overruled_marks(blocks: list[tuple[str, int, int, tuple[Mark, ...], int]]) -> set[Mark]:
+    """Marks of elements that hold most of the page's prose. Unmarked text of an
+    article counts as prose whatever its words, and ``ARTICLE_WEIGHT`` times."""
+    open_to_doubt = [b for b in blocks if not (b[3] and b[3][-1].certain)]
+    if not any(marks for *_, marks, _ in open_to_doubt):
+        return set()
+    told = [b for b in open_to_doubt if b[1] <= LINK_DENSITY * len(b[0])]
+    in_article = [b for b in told if b[4] and not b[3]]
+    long = [b for b in told if len(b[0]) >= SHORT_CHARS and (b[3] or not b[4])]
+    stops = [stop_words_in(b[0]) for b in long]
+    reading = [b for b, (n, of) in zip(long, stops) if n >= PROSE_STOP_WORDS * of]
+    prose = in_article + (reading or long)  # the page's language may have none of the stop words
+    inside: dict[Mark, int] = {}
+    for text, _, _, marks, _ in prose:
+        for mark in marks:
+            inside[mark] = inside.get(mark, 0) + len(text)
+    total = sum(len(b[0]) * (1 if b[3] or not b[4] else ARTICLE_WEIGHT) for b in prose)
+    unmarked = any(not b[3] for b in prose)
+    return {mark for mark, size in inside.items() if 2 * size > total and not (mark.discussion and unmarked)}
+
+
+def judged_blocks(html: str) -> list[tuple[str, int, int, bool, int]]:
+    """(text, link characters, part, boilerplate, article) per text block. A part
+    is a stretch of the page in the same article, and in boilerplate or outside."""
+    blocks = blocks_of(html)
+    overruled = overruled_marks(blocks)
+    judged: list[tuple[str, int, int, bool, int]] = []
+    part, last = 0, (0, (), 0)
+    for text, links, stretch, marks, article in blocks:
+        valid = tuple(mark for mark in marks if mark not in overruled)
+        # An overruled element doesn't part its blocks from those around it.
+        if (valid, article) != last[1:] or stretch != last[0] and not overruled:
+            part += 1
+        last = stretch, valid, article
+        judged.append((text, links, part, bool(valid), article))
+    return judged
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, blocks joined by single spaces."""
-    blocks = blocks_of(html or "")
+    blocks = judged_blocks(html or "")
     stops = [(0, 0) if boilerplate else stop_words_in(text) for text, _, _, boilerplate, _ in blocks]
     # Whether the page's language has the known stop words at all.
     known = sum(n for n, _ in stops) >= PROSE_STOP_WORDS * sum(n for _, n in stops)

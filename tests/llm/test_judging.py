@@ -20,6 +20,12 @@ PROSE = "It is the first of the many paragraphs that are here for you and for me
         (f"<script>var a='<p>'</script><p>{PROSE}</p><ul><li><a href=x>Elsewhere</a></ul><!-- {PROSE}", PROSE),
         (f"<article><p><b>{PROSE}<form>Mail <input></form><p>End", f"{PROSE} End"),
         (f"<div id=content><h1>Title</h1><p>{PROSE}</div><article><h3>Other story</h3></article>", f"Title {PROSE}"),
+        (f"<div class='layout has-sidebar'><h1>Title</h1><p>{PROSE}<div class=sidebar>{PROSE[:75]}</div><p>{PROSE}</div>", f"Title {PROSE} {PROSE}"),
+        (f"<form action=/><div class=ad-free><p>{PROSE}</div><nav>{PROSE}</nav><input></form>", PROSE),
+        (f"<div class=ad>{PROSE}</div><article>{'<p>Lorem ipsum dolor.' * 9}</article>", " ".join(["Lorem ipsum dolor."] * 9)),
+        (f"<div class=ad>{PROSE}</div><article><h1>Short news</h1><p>It rains today.</article>", "Short news It rains today."),
+        (f"<div class=no-sidebar>{PROSE}</div><article><h3>Other story</h3></article>", PROSE),
+        (f"<p>{PROSE}</p><div id=comments>{f'<p>{PROSE}' * 5}</div>", PROSE),
         (f"<p>{PROSE}</p><article>{'<p>A short line.' * 9}</article>", PROSE + " A short line." * 9),
     ],
 )
