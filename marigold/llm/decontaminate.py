@@ -77,9 +77,22 @@ COVERED = """aggregate(array_sort(spans), named_struct('upto', 0, 'n', 0L), (a,
     'n', a.n + greatest(s.start + s.length - greatest(a.upto, s.start), 0)), a -> a.n)"""
 
 
+def identity(key: str, text: str) -> Column:
+    """What tells documents apart: their key, or their text if they have none."""
+    return F.struct(F.col(key).alias("key"), F.when(F.col(key).isNull(), F.sha2(text, 256)).alias("digest"))
+
+
 def find_passages(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: str, item_text: str, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """(key, n_words, n_hit, items) for each key of ``docs``: its words, those
-    inside any occurrence of a window, and the sorted ids of the items found."""
+    """(key, n_words, n_hit, items) for each key of ``docs``, and for each
+    distinct text without a key: its words, those inside any occurrence of a
+    window, and the sorted ids of the items found."""
+    named = docs.select(identity(key, text).alias("id"), F.col(text).alias("text"))
+    found = passages_by_id(named, items, "id", "text", item_key, item_text, window_words)
+    return found.select(F.col("id.key").alias(key), "n_words", "n_hit", "items")
+
+
+def passages_by_id(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: str, item_text: str, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """``find_passages`` for documents whose key is never null."""
     work = new_workspace(docs.sparkSession, "passages")
     docs = docs.select(key, text)
     windows = stored(item_windows(items, item_key, item_text, window_words), f"{work}/windows")
@@ -119,5 +132,6 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_passages(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: str, item_text: str) -> DataFrame:
     """``docs`` without the documents that contain a benchmark passage."""
-    found = find_passages(docs, items, key, text, item_key, item_text).where("n_hit > 0").select(key)
-    return docs.join(found, key, "left_anti").select(*docs.columns)
+    named = docs.withColumn("__id", identity(key, text))
+    found = passages_by_id(named, items, "__id", text, item_key, item_text).where("n_hit > 0").select("__id")
+    return named.join(found, "__id", "left_anti").select(*docs.columns)

@@ -159,7 +159,8 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
 
 def scan(docs: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with ``secrets``: an array of (start, order, end) sorted by start,
-    where ``order`` is the rule's position in ``rules``."""
+    where ``order`` is the rule's position in ``rules``. Texts without a key
+    can't be looked up among the candidates; all their rules are searched for."""
     asked = tuple(r for r in rules if trigram_query(r.pattern))
     found = candidates(docs, key, text, asked).select(F.col("doc").alias("__doc"), F.concat_ws(",", "kinds").alias("__kinds"))
     found = stored(found, f"{new_workspace(docs.sparkSession, 'secrets')}/candidates")
@@ -168,7 +169,7 @@ def scan(docs: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = RULES)
     each = [
         matches(F.coalesce(text, F.lit("")), rule, i)
         if rule not in asked
-        else F.when(F.find_in_set(F.lit(rule.kind), F.col("__kinds")) > 0, matches(F.coalesce(text, F.lit("")), rule, i)).otherwise(none)
+        else F.when(F.col(key).isNull() | (F.find_in_set(F.lit(rule.kind), F.col("__kinds")) > 0), matches(F.coalesce(text, F.lit("")), rule, i)).otherwise(none)
         for i, rule in enumerate(rules)
     ]
     spans = F.array_sort(reduce(lambda a, b: F.concat(a, b), each))

@@ -70,6 +70,13 @@ def test_secrets_match_their_patterns(spark):
     assert len(got[0]) == 2 and len(got[1]) == 2 and got[2] == [] and len(got[3]) == 1
 
 
+def test_texts_without_a_key_are_searched_for_secrets(spark):
+    # Made-up credentials.
+    table = spark.createDataFrame([(None, "password = 'hunter2x'"), (None, "none"), (1, "AKIA" + "B" * 16)], "doc_id long, text string")
+    got = {r["text"]: len(r["secrets"]) for r in secrets.scan(table, "doc_id", "text").collect()}
+    assert list(got.values()).count(1) == 2 and got["none"] == 0
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(2)
 

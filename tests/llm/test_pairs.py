@@ -78,3 +78,13 @@ def test_passages_match_brute_force(spark, docs, texts):
     clean = decontaminate.without_passages(docs, table, "doc_id", "text", "item_id", "text")
     assert {r["doc_id"] for r in clean.select("doc_id").collect()} == {k for k, v in got.items() if not v[1]}
     assert decontaminate.find_passages(docs.where(F.lit(False)), table, "doc_id", "text", "item_id", "text").count() == 0
+
+
+def test_documents_without_a_key_are_judged_by_their_own_text(spark, texts):
+    rows = [(None, texts[10]), (None, "nothing here"), (7, "nor here"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "quick BROWN fox")], "item_id long, text string")
+    found = decontaminate.find_passages(table, items, "doc_id", "text", "item_id", "text").collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"]) for r in found) == [(0, 0, 0), (0, 2, 0), (0, 14, 3), (7, 2, 0)]
+    clean = decontaminate.without_passages(table, items, "doc_id", "text", "item_id", "text")
+    assert clean.columns == table.columns and {tuple(r) for r in clean.collect()} == set(rows[1:])
