@@ -4,15 +4,16 @@ Two documents are linked if the Jaccard similarity of their sets of n-grams
 reaches a limit. All n-grams stand in one order, rare ones first, and a document
 can only be linked with one that shares an n-gram of its prefix: so many of
 its first n-grams that those left out cannot make up the similarity on their own.
-Documents meet in a join on these prefix n-grams. Pairs must then pass a length
-filter, a positional filter (n-grams left after the first one shared) and a
-suffix filter (n-grams per hash range, which must be alike), and what remains is
-verified on the whole sets, once per pair.
+Documents meet in a join on these prefix n-grams if their lengths allow a link (the
+length filter) and enough n-grams follow on both sides (the positional filter).
+Pairs must then have like numbers of n-grams in each hash range (the suffix
+filter), and what remains is verified on the whole sets, once per pair.
 
 Equal sets are one node. In large groups of near copies most pairs would say
-nothing new, so documents are first compared with one leader per prefix n-gram, a
-few times with other leaders. After that only pairs are compared that these links
-have not already brought into the same group, all of them, so groups are exact.
+nothing new, so documents are first compared with one leader per prefix n-gram: the
+one with the fewest rarer n-grams, which is closest to what the copies share.
+After that only pairs are compared that these links have not already brought into
+the same group, all of them, so groups are exact.
 
 Rarity is counted over all documents in a table of fixed size, by hash; n-grams
 that share a cell count as one. That only affects how many pairs meet.
@@ -47,7 +48,7 @@ PERCENT = 85
 CELLS = 1 << 22
 PARTS = 64
 #: How often documents are compared with other leaders before all other pairs are.
-LEADERS = 3
+LEADERS = 2
 #: Hash ranges of the suffix filter.
 RANGES = 16
 
@@ -128,27 +129,26 @@ def whole_set(text: Column, ngram_words: int) -> Column:
     return hashes(text)
 
 
-def needed_overlap(percent: int) -> Column:
-    """N-grams that sets of ``a_n`` and ``b_n`` must share to be linked."""
-    return F.ceil(F.lit(percent) * (F.col("a_n") + F.col("b_n")) / F.lit(100 + percent) - 1e-9)
+def needed_overlap(a: Column, b: Column, percent: int) -> Column:
+    """N-grams that sets of ``a`` and ``b`` n-grams must share to be linked."""
+    return F.ceil(percent * (a + b) / (100 + percent) - 1e-9)
 
 
-def passing_pairs(met: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b), a below b, that pass the filters.
+def may_be_linked(x: Column, y: Column, percent: int) -> Column:
+    """Length and positional filter on a meeting of two nodes (structs with n and
+    the shared n-gram's place): so many n-grams must come from there on."""
+    lengths = F.least(x["n"], y["n"]) * 100 >= F.greatest(x["n"], y["n"]) * percent
+    return lengths & (F.least(x["n"] - x["at"], y["n"] - y["at"]) >= needed_overlap(x["n"], y["n"], percent))
 
-    ``met`` has a row per meeting: node and place of the n-gram on either side."""
-    left = F.col("x") < F.col("y")
-    ordered = met.select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.when(left, F.col("x_at")).otherwise(F.col("y_at")).alias("a_at"), F.when(left, F.col("y_at")).otherwise(F.col("x_at")).alias("b_at")
-    )
-    pairs = ordered.groupBy("a", "b").agg(F.min("a_at").alias("a_at"), F.min("b_at").alias("b_at"))
+
+def passing_pairs(met: DataFrame, ranges: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b), a below b, of the meetings (x, y) that pass the suffix filter."""
+    pairs = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     for side in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("id").alias(side), F.col("n").alias(f"{side}_n"), F.col("ranges").alias(f"{side}_ranges")), side)
-    alike = F.col("a_n") + F.col("b_n") - 2 * needed_overlap(percent)  # n-grams in one set only, at most
+        pairs = pairs.join(ranges.select(F.col("id").alias(side), F.col("n").alias(f"{side}_n"), F.col("ranges").alias(f"{side}_ranges")), side)
+    a, b = F.col("a_n"), F.col("b_n")
     unshared = F.aggregate(F.zip_with("a_ranges", "b_ranges", lambda a, b: F.abs(a - b)), F.lit(0), lambda total, x: total + x)
-    rest = F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
-    lengths = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
-    return pairs.where(lengths & (rest >= needed_overlap(percent)) & (unshared <= alike)).select("a", "b")
+    return pairs.where(unshared <= a + b - 2 * needed_overlap(a, b, percent)).select("a", "b")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -160,23 +160,25 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(shared * 100 >= union * percent).select("a", "b").distinct()
 
 
-def leader_meetings(placed: DataFrame, turn: int) -> DataFrame:
-    """Each node with the leader of each of its n-grams, if in another group."""
-    leader = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("rank"), "id", "at", "label")).alias("leader")
+def leader_meetings(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each node with the leader of each of its n-grams, if in another group.
+    Of several nodes that could lead, each turn takes another."""
+    leader = F.min(F.struct(F.col("node.at").alias("at"), F.xxhash64("node.id", F.lit(turn)), "node", "label")).alias("leader")
     leaders = placed.groupBy("ngram").agg(leader, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     met = placed.join(leaders.select("ngram", "leader"), "ngram").where("label <> leader.label")
-    return met.select(F.col("id").alias("x"), F.col("at").alias("x_at"), F.col("leader.id").alias("y"), F.col("leader.at").alias("y_at"))
+    return met.where(may_be_linked(F.col("node"), F.col("leader.node"), percent)).select(F.col("node.id").alias("x"), F.col("leader.node.id").alias("y"))
 
 
-def other_meetings(placed: DataFrame) -> DataFrame:
+def other_meetings(placed: DataFrame, percent: int) -> DataFrame:
     """All nodes that share an n-gram but no group. The largest group of an n-gram
     only meets the others, never itself."""
     groups = placed.groupBy("ngram", "label").agg(F.count(F.lit(1)).alias("nodes"))
     largest = groups.groupBy("ngram").agg(F.max(F.struct("nodes", "label")).alias("most"), F.count(F.lit(1)).alias("groups"))
     split = placed.join(largest.where("groups > 1").select("ngram", F.col("most.label").alias("main")), "ngram")
-    others = split.where("label <> main").select("ngram", F.col("id").alias("x"), F.col("at").alias("x_at"), F.col("label").alias("x_label"))
-    met = others.join(split, "ngram").where((F.col("label") != F.col("x_label")) & ((F.col("label") == F.col("main")) | (F.col("id") < F.col("x"))))
-    return met.select("x", "x_at", F.col("id").alias("y"), F.col("at").alias("y_at"))
+    others = split.where("label <> main").select("ngram", F.col("node").alias("other"), F.col("label").alias("other_label"))
+    new = (F.col("label") != F.col("other_label")) & ((F.col("label") == F.col("main")) | (F.col("node.id") < F.col("other.id")))
+    met = others.join(split, (others["ngram"] == split["ngram"]) & new & may_be_linked(F.col("node"), F.col("other"), percent))
+    return met.select(F.col("node.id").alias("x"), F.col("other.id").alias("y"))
 
 
 def group_similar(docs: DataFrame, key: str, text: str, ngram_words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -189,26 +191,26 @@ def group_similar(docs: DataFrame, key: str, text: str, ngram_words: int = NGRAM
 
     # One node per set: the smallest key that has it.
     sets = stored(rows.where("n > 0 and key is not null").groupBy("digest").agg(F.min("key").alias("id")), f"{work}/sets")
-    first = rows.join(sets, (rows["digest"] == sets["digest"]) & (F.col("key") == F.col("id"))).select("id", rows["digest"], "n", "prefix", "ranges")
-    placed = first.select("id", F.posexplode("prefix").alias("at", "ngram")).repartition("ngram")
+    first = rows.join(sets, (rows["digest"] == sets["digest"]) & (F.col("key") == F.col("id")))
+    placed = first.select("id", "n", F.posexplode("prefix").alias("at", "ngram")).repartition("ngram")
     common = placed.groupBy("ngram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("ngram")
-    placed = stored(placed.join(common, "ngram", "left_semi"), f"{work}/shared")
-    met = stored(placed.select("id").distinct(), f"{work}/met")
-    nodes = stored(first.join(met, "id", "left_semi").select("id", "n", "ranges"), f"{work}/nodes")
-    named = docs.join(broadcast_if_small(met.withColumn("name", F.col("id").cast("string")), "name").select("id"), F.col("key") == F.col("id"))
-    whole = stored(named.select("id", whole_set(F.col("text"), ngram_words).alias("ngrams")), f"{work}/whole")
+    placed = stored(placed.join(common, "ngram", "left_semi").select("ngram", F.struct("id", "n", "at").alias("node")), f"{work}/shared")
+    ranges = rows.select(F.col("key").alias("id"), "n", "ranges")
 
     links = tried = labels = None
     for turn in range(LEADERS + 1):
-        now = placed.withColumn("label", F.col("id"))
+        now = placed.withColumn("label", F.col("node.id"))
         if labels is not None:
-            now = placed.join(labels, F.col("id") == F.col("node"), "left").select(*placed.columns, F.coalesce("component", "id").alias("label"))
-        meetings = leader_meetings(now, turn) if turn < LEADERS else other_meetings(now)
-        pairs = passing_pairs(meetings, nodes, percent)
+            moved = labels.select(F.col("node").alias("__id"), "component")
+            now = placed.join(moved, F.col("node.id") == F.col("__id"), "left").select("ngram", "node", F.coalesce("component", "node.id").alias("label"))
+        pairs = passing_pairs(leader_meetings(now, turn, percent) if turn < LEADERS else other_meetings(now, percent), ranges, percent)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, f"{work}/pairs{turn}")
         tried = pairs if tried is None else tried.unionByName(pairs)
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("name", F.col("id").cast("string"))
+        asked = broadcast_if_small(stored(asked, f"{work}/asked{turn}"), "name")
+        whole = stored(docs.join(asked, F.col("key") == F.col("id")).select("id", whole_set(F.col("text"), ngram_words).alias("ngrams")), f"{work}/whole{turn}")
         found = stored(verified(pairs, whole, percent), f"{work}/links{turn}")
         links = found if links is None else links.unionByName(found)
         labels = smallest_reachable(links)
