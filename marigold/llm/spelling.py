@@ -7,7 +7,8 @@ pairs, rare ones first, a word's prefix are its first three. One edit spoils at
 most one of two letter pairs that don't overlap, so of two such pivots chosen
 from the prefix (the cheapest two, by dynamic programming) at least one is in
 the other word's prefix, or the other way round, and at most one place further
-on or back. Each candidate pair is then verified.
+on or back. Each candidate pair is then verified, first by its letters alone: one
+edit changes whether a letter's number is odd for two letters at most.
 
 Words are taken from letters A-Z, a-z and U+00C0 to U+00FF, so there are at most
 8100 letter pairs; their counts are all that visits the driver.
@@ -69,6 +70,14 @@ def prefix_and_pivots(word: str, counts: dict[str, int]) -> tuple[list[tuple[str
     return prefix, [(word[i : i + GRAM], i) for i in pivots]
 
 
+def odd_letters(word: str) -> int:
+    """One bit per letter (some share one), set if it occurs an odd number of times."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
+
+
 GRAMS = "array<struct<gram:string,at:int>>"
 
 
@@ -79,18 +88,19 @@ def near_words(words: DataFrame, path: str) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(1), F.char_length("word") - GRAM + 1), lambda i: F.substring(F.col("word"), i, GRAM))
     counts = {row["gram"]: row["count"] for row in words.select(F.explode(pairs).alias("gram")).groupBy("gram").count().collect()}
 
-    @F.pandas_udf(f"struct<prefix:{GRAMS},pivots:{GRAMS}>")
+    @F.pandas_udf(f"struct<prefix:{GRAMS},pivots:{GRAMS},odd:long>")
     def keys(batch: pd.Series) -> pd.DataFrame:
-        named = [[[{"gram": g, "at": i} for g, i in part] for part in prefix_and_pivots(word, counts)] for word in batch]
-        return pd.DataFrame(named, columns=["prefix", "pivots"])
+        named = [[*([{"gram": g, "at": i} for g, i in part] for part in prefix_and_pivots(word, counts)), odd_letters(word)] for word in batch]
+        return pd.DataFrame(named, columns=["prefix", "pivots", "odd"])
 
     keyed = stored(words.select("word", F.char_length("word").alias("letters"), keys("word").alias("keys")), path)
-    index = keyed.select("word", "letters", F.explode("keys.prefix").alias("key")).select("word", "letters", "key.*")
+    index = keyed.select("word", "letters", "keys.odd", F.explode("keys.prefix").alias("key")).select("word", "letters", "odd", "key.*")
     # Where a pivot can be in a word one edit away: (further letters, further places).
     moves = F.array(*[F.struct(F.lit(a).alias("letters"), F.lit(b).alias("at")) for a, b in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))])
-    asked = keyed.select("word", "letters", F.explode("keys.pivots").alias("key")).withColumn("move", F.explode(moves))
-    asked = asked.select(F.col("word").alias("near"), (F.col("letters") + F.col("move.letters")).alias("letters"), "key.gram", (F.col("key.at") + F.col("move.at")).alias("at"))
-    found = index.join(asked, ["gram", "at", "letters"]).where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", EDITS) == EDITS))
+    asked = keyed.select("word", "letters", "keys.odd", F.explode("keys.pivots").alias("key")).withColumn("move", F.explode(moves))
+    asked = asked.select(F.col("word").alias("near"), F.col("odd").alias("near_odd"), (F.col("letters") + F.col("move.letters")).alias("letters"), "key.gram", (F.col("key.at") + F.col("move.at")).alias("at"))
+    alike = F.bit_count(F.col("odd").bitwiseXOR(F.col("near_odd"))) <= 2 * EDITS
+    found = index.join(asked, ["gram", "at", "letters"]).where(alike & (F.levenshtein("word", "near", EDITS) == EDITS))
     both = found.select("word", "near").unionAll(found.select(F.col("near").alias("word"), F.col("word").alias("near")))
     return both.distinct()
 
