@@ -16,6 +16,7 @@ markup is read as far as tags can be made out; nothing is cut short.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -46,8 +47,17 @@ STOP_WORDS = frozenset(
     sa se ses son sont sur un une vous
     al como con de del el ella ha las lo los más me muy no o para pero por se si sin su sus también una y ya""".split()
 )
-#: Elements whose content is never shown as text.
-HIDDEN = "script|style|noscript|template|svg|math|title|textarea|select|iframe|object|canvas"
+#: Elements whose content is no markup and never shown as text; they end at their end tag or with the page.
+RAW = "script|style|title|textarea"
+#: Elements that hide their content. They end at their end tag or with the element around them, and
+#: hide nothing if there is no end tag.
+HIDDEN_TAGS = frozenset("noscript template svg math select iframe object canvas".split())
+#: Of these, the ones that can close themselves, and those that end where a block of text starts.
+SELF_CLOSING = frozenset("svg math".split())
+BLOCKLESS = frozenset("svg math select".split())
+TEXT_BLOCKS = frozenset("article blockquote center div dl footer h1 h2 h3 h4 h5 h6 header main nav ol p pre section table ul".split())
+#: Uncertain marks on one another; elements further inside add nothing to them.
+MOST_MARKS = 30
 #: Elements that never hold main text.
 BOILERPLATE_TAGS = frozenset("nav footer aside header menu dialog button".split())
 #: Words in class, id or role that mark a part of the page as boilerplate, if its prose doesn't say otherwise.
@@ -63,14 +73,54 @@ INLINE_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# A tag ends before the next '<' outside quotes, so that broken ones are not searched to the end of the page.
+ATTRIBUTES = """(?:"[^"]*"|'[^']*'|[^'"<>])*+"""
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|$)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|$)|<[!?][^>]*>"""
-    r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>""",
+    rf"""<!--.*?(?:-->|$)|<(?P<raw>{RAW})\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|$)|<[!?][^<>]*>"""
+    rf"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{ATTRIBUTES})>""",
     re.IGNORECASE | re.DOTALL,
 )
+END_OF_HIDDEN = re.compile(rf"</({'|'.join(sorted(HIDDEN_TAGS))})\b", re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 
+class Hidden:
+    """Tells which tags lie inside an element that hides its content."""
+
+    def __init__(self, html: str) -> None:
+        self.last_end = {m[1].lower(): m.start() for m in END_OF_HIDDEN.finditer(html)}
+        self.tag = ""
+        self.inside: Counter[str] = Counter()
+
+    def covers(self, token: re.Match[str], tag: str) -> bool:
+        """Take the next tag of the page; false if it counts for the text."""
+        closed = tag in SELF_CLOSING and token["attributes"].endswith("/")
+        if not self.tag:
+            if tag not in HIDDEN_TAGS:
+                return False
+            if not token["close"] and not closed and self.last_end.get(tag, -1) >= token.end():
+                self.tag = tag
+                self.inside.clear()
+            return True
+        if not token["close"]:
+            if self.tag in BLOCKLESS and tag in TEXT_BLOCKS and not self.inside["foreignobject"]:
+                self.tag = ""
+                return False
+            if tag not in VOID_TAGS and not token["attributes"].endswith("/"):
+                self.inside[tag] += 1
+            return True
+        if self.inside[tag]:
+            self.inside[tag] -= 1
+            return True
+        if tag == self.tag:
+            self.tag = ""
+            return True
+        if tag in INLINE_TAGS or tag == "p":
+            return True
+        self.tag = ""  # the end of an element around the hidden one
+        return False
+
+
 class Mark(NamedTuple):
     """An element that looks like boilerplate."""
 
@@ -102,6 +152,7 @@ def blocks_of(html: str) -> list[tuple[str, int, int, tuple[Mark, ...], int]]:
     pieces: list[str] = []
     links, in_link, stretch, at = 0, 0, 0, 0
     marks, article, articles = (), 0, 0
+    hidden, open_tags = Hidden(html), Counter[str]()
 
     def flush() -> None:
         nonlocal links
@@ -112,13 +163,13 @@ def blocks_of(html: str) -> list[tuple[str, int, int, tuple[Mark, ...], int]]:
         links = 0
 
     for token in TOKEN.finditer(html):
-        if token.start() > at:
+        if token.start() > at and not hidden.tag:
             piece = html[at : token.start()]
             pieces.append(piece)
             links += len(piece) if in_link else 0
         at = token.end()
         tag = (token["tag"] or "").lower()
-        if not tag:
+        if not tag or hidden.covers(token, tag):
             continue
         if tag == "a":
             in_link = not token["close"]
@@ -130,19 +181,22 @@ def blocks_of(html: str) -> list[tuple[str, int, int, tuple[Mark, ...], int]]:
         in_link = False
         was = marks, article
         if token["close"]:
-            depth = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
-            if depth is not None:
-                del opened[depth:]
+            while open_tags[tag]:
+                last = opened.pop()[0]
+                open_tags[last] -= 1
+                if last == tag:
+                    break
         elif tag not in ("p", "li", "hr", "dt", "dd", "tr", "td", "th", "option"):  # often left open
             inside = article
             if not article and tag in ("article", "main"):
                 inside = articles = articles + 1
             # Nothing overrules a certain mark, so those inside it don't matter.
-            mark = None if marks and marks[-1].certain else boilerplate_mark(at, tag, token["attributes"], article > 0)
+            mark = None if marks and (marks[-1].certain or len(marks) >= MOST_MARKS) else boilerplate_mark(at, tag, token["attributes"], article > 0)
             opened.append((tag, (*marks, mark) if mark else marks, inside))
+            open_tags[tag] += 1
         marks, article = opened[-1][1:] if opened else ((), 0)
         stretch += was != (marks, article)
-    pieces.append(html[at:])
+    pieces.append("" if hidden.tag else html[at:])
     flush()
     return found
 
