@@ -12,11 +12,13 @@ fits no rule; URLs that no mined rule matches get the verdict most labels have,
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marigold.llm.tables import stored
+from marigold.llm.tables import broadcast_if_small, stored
 from marigold.session import new_workspace
 from marigold.sources.raw import read_records
 
@@ -55,17 +57,34 @@ def site_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...
 
 def url_tokens(host: Column, path: Column) -> Column:
     """Distinct tokens of a URL: words of its host and path, marked by place.
-    Numbers are left out but for their first digit."""
+    Of each number only the first digit is kept."""
     hosts = F.transform(F.split(host, "[^a-z0-9]+"), lambda t: F.concat(F.lit("host:"), t))
-    places = F.transform(F.split(path, "/"), lambda t, i: F.concat(F.lit("path"), i.cast("string"), F.lit(":"), F.regexp_replace(t, r"(\d)[\d]*.*", "$1")))
+    places = F.transform(F.split(path, "/"), lambda t, i: F.concat(F.lit("path"), i.cast("string"), F.lit(":"), F.regexp_replace(t, r"(\d)\d+", "$1")))
     return F.array_distinct(F.filter(F.concat(hosts, places), lambda t: ~t.endswith(":")))
 
 
+def merged_tokens(labelled: DataFrame) -> dict[str, str]:
+    """Each frequent token's stand-in: the smallest token that occurs in exactly the
+    same URLs. Without this, tokens that always come together would form a rule for
+    each of their combinations. Support bounds the number of frequent tokens."""
+    least = MIN_SUPPORT * labelled.count()
+    row = F.xxhash64("tokens", "verdict")
+    each = labelled.select(F.explode("tokens").alias("token"), F.shiftrightunsigned(row, 33).alias("high"), row.bitwiseAND(F.lit((1 << 31) - 1)).alias("low"))
+    where = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("high").alias("high"), F.sum("low").alias("low")).where(F.col("n") >= least)
+    alike = where.groupBy("n", "high", "low").agg(F.collect_list("token").alias("tokens"))
+    return {token: min(row["tokens"]) for row in alike.collect() for token in row["tokens"]}
+
+
+def stand_ins(tokens: Column, merged: dict[str, str]) -> Column:
+    """The distinct stand-ins of an array's frequent tokens."""
+    table = F.from_json(F.lit(json.dumps(merged)), "map<string,string>")
+    return F.array_distinct(F.array_compact(F.transform(tokens, lambda t: F.try_element_at(table, t))))
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """Rules (tokens, verdict, confidence, support, key) from labelled token sets.
 
-    ``labelled`` has tokens and verdict. ``key`` is the rule's rarest token.
-    Support bounds the number of rules whatever the number of URLs."""
+    ``labelled`` has tokens and verdict. ``key`` is the rule's rarest token."""
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets)
     rules = model.associationRules.where(F.element_at("consequent", 1).startswith("="))
@@ -100,10 +119,14 @@ def judge_urls(urls: DataFrame, url: str, rules: tuple[tuple[str, str, str], ...
     if counts:
         share = MAX_LABELLED / max(MAX_LABELLED, sum(counts.values()))
         some = labels.where(F.pmod(F.xxhash64("host", "path"), F.lit(1 << 20)) < share * (1 << 20))
-        mined = stored(mine_rules(some), f"{new_workspace(urls.sparkSession, 'url-rules')}/rules")
+        merged = merged_tokens(some)
+        work = new_workspace(urls.sparkSession, "url-rules")
+        mined = stored(mine_rules(some.select(stand_ins(F.col("tokens"), merged).alias("tokens"), "verdict")), f"{work}/rules")
+        known = known.withColumn("__tokens", stand_ins(F.col("__tokens"), merged))
         open_sets = known.where("__known is null").select(F.col("__tokens").alias("tokens"))
         learned = match_rules(open_sets, mined).select(F.col("tokens").alias("__tokens"), F.col("verdict").alias("__learned"))
-        known = known.join(learned, "__tokens", "left")
+        learned = stored(learned.withColumn("__text", F.array_join("__tokens", " ")), f"{work}/learned")
+        known = known.join(broadcast_if_small(learned, "__text"), "__tokens", "left")
         verdict = F.coalesce("__known.verdict", "__learned", F.lit(usual))
     return known.select(*spare, "host", "path", F.col("__known.rule").alias("rule"), verdict.alias("verdict"))
 
