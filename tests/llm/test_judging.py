@@ -1,6 +1,7 @@
 """Page text, URL verdicts, secrets, toxicity and source mixing."""
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -26,6 +27,10 @@ PROSE = "It is the first of the many paragraphs that are here for you and for me
         (f"<div class=ad>{PROSE}</div><article><h1>Short news</h1><p>It rains today.</article>", "Short news It rains today."),
         (f"<div class=no-sidebar>{PROSE}</div><article><h3>Other story</h3></article>", PROSE),
         (f"<p>{PROSE}</p><div id=comments>{f'<p>{PROSE}' * 5}</div>", PROSE),
+        (f"<p><svg class=i/>{PROSE}</p>", PROSE),
+        (f"<div><svg><path d=x><p>{PROSE}</div><svg><title>t</title></svg>", PROSE),
+        (f"<div><select></div><p>{PROSE}<iframe src=x><p>{PROSE}", f"{PROSE} {PROSE}"),
+        (f"<object data=x><div>Old browser</div></object><p>{PROSE}<object data=y><p>{PROSE}", f"{PROSE} {PROSE}"),
         (f"<p>{PROSE}</p><article>{'<p>A short line.' * 9}</article>", PROSE + " A short line." * 9),
     ],
 )
@@ -33,6 +38,23 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("part", ["<a '", "</div>", "<div class=ad>", "<!", "<script ", "<svg>", "<div><svg></div>"])
+def test_long_broken_pages_take_linear_time(part):
+    # Deliberately broken markup of one megabyte.
+    started = time.monotonic()
+    html_text.main_text("<b><i>" + part * (1_000_000 // len(part)) + f"<p>{PROSE}")
+    assert time.monotonic() - started < 20
+
+
+def test_deep_paths_are_mined_in_time(spark):
+    # Made-up URLs that share 26 path segments.
+    deep = "/".join(f"part{chr(97 + i)}" for i in range(26))
+    urls = [f"http://h.{('com', 'net')[i % 3 == 0]}/{('de', 'fr')[i % 2]}/{deep}/{i}" for i in range(60)]
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r["url"]: r["verdict"] for r in url_rules.judge_urls(table, "url", url_rules.SITE_RULES).collect()}
+    assert all(verdict == ("allow" if "/fr/" in url else "block") for url, verdict in got.items())
+
+
 def test_site_rules_then_mined_rules(spark):
     # Made-up URLs: in com, /de/ is blocked and /fr/ allowed; net has no rule.
     urls = [f"http://h{i}.com/{('de', 'fr')[i % 2]}/{i}" for i in range(60)]
