@@ -63,19 +63,25 @@ def chosen_city_fixes(fixes: DataFrame) -> DataFrame:
     )
 
 
+def correct_names_and_cities(df: DataFrame, fixes: DataFrame | None) -> DataFrame:
+    """Customer records with their name normalised and their city corrected, or
+    taken from the manual correction if missing."""
+    df = df.withColumns(
+        {"customer_name": C.normalize_name("customer_name"), "city": C.clean_city("city")}
+    )
+    if fixes is None:
+        return df
+    fix = chosen_city_fixes(fixes).withColumnRenamed("customer_id", "__fix_id")
+    df = df.join(fix, df["customer_id"] == fix["__fix_id"], "left")
+    return df.withColumn("city", F.coalesce("city", "fixed_city")).drop("__fix_id", "fixed_city")
+
+
 def clean_customers(records: DataFrame, fixes: DataFrame | None = None) -> DataFrame:
     """Silver customers: newest record per id, name trimmed and title-cased,
     city corrected and limited to the served cities; a missing city takes
     the customer's manual correction as is; label and constant attributes."""
     df = newest_record(records, "customer_id", ("customer_name", "city", "file_name"))
-    df = df.withColumns(
-        {"customer_name": C.normalize_name("customer_name"), "city": C.clean_city("city")}
-    )
-    if fixes is not None:
-        fix = chosen_city_fixes(fixes).withColumnRenamed("customer_id", "__fix_id")
-        df = df.join(fix, df["customer_id"] == fix["__fix_id"], "left").withColumn(
-            "city", F.coalesce(F.col("city"), F.col("fixed_city"))
-        )
+    df = correct_names_and_cities(df, fixes)
     df = df.withColumn("customer", C.customer_label("customer_name", "city"))
     df = df.withColumns({k: F.lit(v) for k, v in rules.CUSTOMER_CONSTANTS.items()})
     return df.select(*CUSTOMER_COLUMNS)

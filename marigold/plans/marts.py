@@ -9,6 +9,8 @@ prices never carry over from other years.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,65 +188,65 @@ def price_match(fact: DataFrame) -> DataFrame:
     )
 
 
-def publish(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame:
-    """Export silver and gold tables, load them into fixed-schema raw tables
-    (full refresh, by column name), publish staging views, rebuild the marts
-    and run the checks. Returns a row count per published object."""
-    silver_orders = orders.silver_lines(raw.order_records(spark, data_dir))
+#: Columns of the staging views, as SQL over the raw tables.
+STAGING_COLUMNS = {
+    "orders": ("order_id", "order_placement_date", "customer_id", "product_code as product_id", "order_qty"),
+    "customers": DIM_CUSTOMER_COLUMNS,
+    "products": ("product_id", "product_code", "product as product_name", "category", "division"),
+    "pricing": ("product_id", "product_code", "year", "price_inr"),
+}
+
+
+def publish(spark: SparkSession, data_dir: str, workspace: str) -> dict[str, tuple[str, DataFrame]]:
+    """Publish everything analysts query, by name.
+
+    Silver and gold tables are exported and loaded into fixed-schema raw tables (full
+    refresh, by column name). The staging views select from these, the marts are
+    rebuilt from the views as tables, and the checks run on the marts; failures
+    are reported, not raised. Returns the kind and rows of each object."""
     exports = {
-        "orders": silver_orders,
+        "orders": orders.silver_lines(raw.order_records(spark, data_dir)),
         "customers": silver_customers(spark, data_dir),
         "products": silver_products(spark, data_dir),
         "pricing": prices.yearly_prices(spark, data_dir),
     }
-    raw_tables = {}
+    for schema in ("staging", "marts"):
+        wh.open_schema(spark, schema, f"{workspace}/{schema}")
+    found, staging = {}, {}
     for name, df in exports.items():
-        folder = f"{workspace}/export/{name}"
+        folder, target = f"{workspace}/export/{name}", f"{workspace}/raw/{name}"
         wh.export_parquet(df, folder)
-        target = f"{workspace}/raw/{name}"
         wh.load_by_column_name(spark, folder, target, wh.RAW_SCHEMAS[name])
-        raw_tables[name] = read_table(spark, target)
-
-    staging = {
-        "stg_orders": staged_orders(raw_tables["orders"]),
-        "stg_customers": staged_customers(raw_tables["customers"]),
-        "stg_products": staged_products(raw_tables["products"]),
-        "stg_pricing": staged_pricing(raw_tables["pricing"]),
-    }
-    wh.create_views(spark, staging)
-    views = {name: spark.table(name) for name in staging}
+        found[f"raw.{name}"] = "table", read_table(spark, target)
+        view = f"staging.stg_{name}"
+        staging[name] = wh.publish_view(spark, view, target, STAGING_COLUMNS[name])
+        found[view] = "view", staging[name]
 
     marts = {
-        "dim_customers": views["stg_customers"].distinct(),
-        "dim_products": views["stg_products"].distinct(),
-        "fact_orders": build_revenue_fact(views["stg_orders"], views["stg_pricing"]),
+        "dim_customers": staging["customers"].distinct(),
+        "dim_products": staging["products"].distinct(),
+        "fact_orders": build_revenue_fact(staging["orders"], staging["pricing"]),
     }
-    mart_tables = {}
     for name, df in marts.items():
-        path = f"{workspace}/marts/{name}"
-        df.write.mode("overwrite").parquet(path)
-        mart_tables[name] = read_table(spark, path)
-
-    report = quality_checks(
-        mart_tables["dim_customers"], mart_tables["dim_products"], mart_tables["fact_orders"]
-    )
-    report.write.mode("overwrite").parquet(f"{workspace}/marts/quality_report")
-
-    objects = (
-        [(f"raw.{n}", "table", raw_tables[n]) for n in ("orders", "customers", "products", "pricing")]
-        + [(f"staging.{n}", "view", views[n]) for n in staging]
-        + [(f"marts.{n}", "table", mart_tables[n]) for n in marts]
+        marts[name] = wh.publish_table(df, f"marts.{name}", f"{workspace}/marts/{name}")
+        found[f"marts.{name}"] = "table", marts[name]
+    report = quality_checks(marts["dim_customers"], marts["dim_products"], marts["fact_orders"])
+    report.write.mode("overwrite").parquet(f"{workspace}/quality_report")
+    return found
+
+
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """Type, rows, nulls and exact number of distinct values of every column.
+
+    Values of all columns are counted together, in one pass and one grouping."""
+    columns = df.sparkSession.createDataFrame([(name, c, t) for c, t in df.dtypes], "object string, column_name string, data_type string")
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]))
+    counted = df.select(values.alias("v")).groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    totals = counted.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values")
     )
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("object"), F.lit(kind).alias("kind"), "row_count"
-        )
-        for name, kind, df in objects
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "nulls", "distinct_values")]
+    return columns.join(totals, "column_name", "left").select("object", "column_name", "data_type", *counts)
 
 
 # ---------------------------------------------------------------- queries
@@ -282,7 +284,17 @@ def price_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish(spark, data_dir, new_workspace(spark, "publish"))
+    """Rows of every object after publishing."""
+    published = publish(spark, data_dir, new_workspace(spark, "publish"))
+    counts = [df.agg(F.lit(name).alias("object"), F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("row_count")) for name, (kind, df) in published.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def published_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every column of the published views and marts, read by name."""
+    published = publish(spark, data_dir, new_workspace(spark, "publish"))
+    profiles = [column_profile(df, name) for name, (_, df) in published.items() if not name.startswith("raw.")]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -394,3 +406,25 @@ union all
 select 'product_code', value from (
   select distinct product_code as value from y where product_code is not null order by value limit 20)
 """
+
+
+def _profile_sql() -> str:
+    tables = {
+        "marts.dim_customers": (DIM_CUSTOMERS_SQL, DIM_CUSTOMER_COLUMNS),
+        "marts.dim_products": (DIM_PRODUCTS_SQL, DIM_PRODUCT_COLUMNS),
+        "marts.fact_orders": (REVENUE_FACT_SQL, FACT_COLUMNS),
+        "staging.stg_customers": (SILVER_CUSTOMERS_SQL, DIM_CUSTOMER_COLUMNS),
+        "staging.stg_products": (f"select *, product as product_name from ({SILVER_PRODUCTS_SQL})", DIM_PRODUCT_COLUMNS),
+        "staging.stg_pricing": (prices.YEARLY_PRICES_SQL, prices.YEARLY_COLUMNS),
+        "staging.stg_orders": (REVENUE_FACT_SQL, FACT_COLUMNS[1:6]),
+    }
+    types = {"order_placement_date": "date", "order_qty": "double", "price_inr": "double", "revenue": "double"}
+    return " union all ".join(
+        f"""select '{name}' as object, '{c}' as column_name, '{types.get(c, "string")}' as data_type, count(*) as row_count,
+        count(*) - count({c}) as nulls, count(distinct {c}) as distinct_values from ({sql})"""
+        for name, (sql, columns) in tables.items()
+        for c in columns
+    )
+
+
+PUBLISHED_COLUMN_PROFILE_SQL = _profile_sql()

@@ -44,6 +44,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and read them back, so that later steps neither
+    compute them again nor notice when the tables behind them change."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_snapshot(df: DataFrame, path: str, schema_policy: str = "replace") -> None:
     """Replace every row of the table.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import uuid
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,8 +188,23 @@ def staged_candidates(staged: DataFrame, dataset: str, suffix: str) -> DataFrame
     return staged.where((F.col("dataset") == dataset) & F.col("file_path").endswith(suffix))
 
 
-def create_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
-    """Publish frames as session views (staging models are views over the
-    loaded tables, so they always show the current rows)."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+def open_schema(spark: SparkSession, name: str, folder: str) -> None:
+    """A schema of the session catalog; an existing one is kept."""
+    spark.sql(f"create schema if not exists `{name}` location '{folder}'")
+
+
+def publish_view(spark: SparkSession, name: str, path: str, columns: Sequence[str]) -> DataFrame:
+    """Publish a view ('schema.name') that selects ``columns`` (SQL expressions) from
+    the table stored at ``path``, so that it always shows the current rows."""
+    spark.sql(f"create or replace view {name} as select {', '.join(columns)} from parquet.`{path}`")
+    return spark.table(name)
+
+
+def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Publish rows as a table ('schema.name') with its files at ``path``, in place
+    of the one published before. Tables that own their files are not replaced."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and was not published from here")
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return spark.table(name)
