@@ -9,7 +9,9 @@ supplies the member's own last byte. Longer records continue in further members.
 Reading salvages: each member is decompressed and checksummed, each record's
 length, end mark and payload digest are checked. After a failed check the
 reader looks for the next gzip member or ``WARC/`` version line that passes,
-goes on from there, and reports the bytes between as a gap.
+goes on from there, and reports the bytes between as a gap. It does the same inside
+a member that holds several records. Of a member that is damaged or cut short, it
+keeps the records whose payload digests are right.
 
 Defined results: null payloads are empty; an empty table gives an empty
 archive; records with equal payloads of at least ``MIN_REVISIT_BYTES`` are
@@ -22,6 +24,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +44,7 @@ MEMBER_BYTES = (1 << 24) - 1
 
 GZIP_START = b"\x1f\x8b\x08"
 VERSION = b"WARC/1.1\r\n"
+RECORD_START = re.compile(rb"WARC/\d\.\d\r\n")
 RESTART = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r\n")
 END = b"\r\n\r\n"
 FOUND = (
@@ -138,22 +142,27 @@ def write_warc(records: DataFrame, path: str, id_prefix: str = "urn:record:") ->
     members.write.option("lineSep", "\0").option("maxRecordsPerFile", per_file).text(path)
 
 
-def inflate(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start`` and where it ends."""
+def inflate(data: bytes, start: int, step: int = 65536) -> tuple[bytes, int, str]:
+    """Content of the gzip member at ``start``, where it ends and what is wrong with
+    it ('' if nothing). A damaged member gives what comes before the damage."""
     unpack = zlib.decompressobj(31)
     parts, at = [], start
     while not unpack.eof:
-        piece = data[at : at + 65536]
+        piece = data[at : at + step]
         if not piece:
-            raise ValueError("member cut short")
-        parts.append(unpack.decompress(piece))
+            return b"".join(parts), at, "member cut short"
+        try:
+            parts.append(unpack.decompress(piece))
+        except zlib.error as error:
+            # Once more in small steps, to get as close to the damage as possible.
+            return inflate(data, start, 64) if step > 64 else (b"".join(parts), at, str(error))
         at += len(piece)
-    return b"".join(parts), at - len(unpack.unused_data)
+    return b"".join(parts), at - len(unpack.unused_data), ""
 
 
 def parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     """Headers, payload and end of the record at ``start``; raises ValueError."""
-    if not re.match(rb"WARC/\d\.\d\r\n", data[start : start + 10]):
+    if not RECORD_START.match(data, start):
         raise ValueError("no version line")
     head_end = data.find(END, start)
     if head_end < 0:
@@ -179,35 +188,82 @@ def parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     digest = headers.get("warc-payload-digest", "")
     if headers.get("warc-type") != "revisit":
         actual = hashlib.sha256(payload).hexdigest()
-        if digest.startswith("sha256:") and digest != f"sha256:{actual}":
-            raise ValueError("payload digest differs")
+        if digest.startswith("sha256:"):
+            if digest != f"sha256:{actual}":
+                raise ValueError("payload digest differs")
+            headers["checked"] = "yes"
         headers["warc-payload-digest"] = digest or f"sha256:{actual}"
     return headers, payload, end + 4
 
 
+class Piece(NamedTuple):
+    """A record, or what is wrong where one was expected."""
+
+    problem: str | None
+    headers: dict[str, str]
+    payload: bytes
+
+
+def records_in(content: bytes, complete: bool) -> tuple[list[Piece], int | None]:
+    """Records and gaps of a decompressed member. Unless it is ``complete``, a record
+    that goes on after its end is left out; its start is returned."""
+    found: list[Piece] = []
+    at, lost = 0, False
+    while at < len(content):
+        try:
+            headers, payload, at = parse_record(content, at)
+            found.append(Piece(None, headers, payload))
+            lost = False
+        except (ValueError, EOFError) as error:
+            if isinstance(error, EOFError) and not complete and not lost:
+                return found, at
+            if not lost:
+                found.append(Piece(str(error), {}, b""))
+            lost = True
+            restart = RECORD_START.search(content, at + 1)
+            at = restart.start() if restart else len(content)
+    return found, None
+
+
+def read_member(data: bytes, start: int) -> tuple[list[Piece], int]:
+    """Records and gaps of the gzip member at ``start``, and of further members if
+    its last record goes on there; then where to go on."""
+    content, end, problem = inflate(data, start)
+    found, rest = records_in(content, complete=bool(problem))
+    while rest is not None:
+        content = content[rest:]
+        more, after, problem = inflate(data, end) if data.startswith(GZIP_START, end) else (b"", end, "")
+        if not more or RECORD_START.match(more):  # nothing of this record
+            further, rest = records_in(content, complete=True)
+            problem = ""
+        else:
+            content, end = content + more, after
+            further, rest = records_in(content, complete=bool(problem))
+        found += further
+    if problem:
+        # Before the damage, a version line would be this member's own, not compressed.
+        member, record = data.find(GZIP_START, start + 1), RECORD_START.search(data, end)
+        end = min([x for x in (member, record and record.start()) if x is not None and x >= 0], default=len(data))
+        found = [p for p in found if p.headers.get("warc-type") != "revisit" and p.headers.get("checked")]
+        found.append(Piece(problem, {}, b""))
+    return found, end
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """(start, end, problem, headers, payload) of each record, in file order;
-    gaps of unreadable bytes come with their problem and no headers."""
+    gaps of unreadable bytes come with their problem and no headers. Records and gaps
+    inside a gzip member have the place of that member."""
     at, lost_from, problem = 0, None, ""
     while at < len(data):
         try:
-            found = []
             if data.startswith(GZIP_START, at):
-                content, end = inflate(data, at)
-                inner = 0
-                while inner < len(content):
-                    try:
-                        headers, payload, inner = parse_record(content, inner)
-                        found.append((headers, payload))
-                    except EOFError:  # goes on in the next member
-                        if not data.startswith(GZIP_START, end):
-                            raise
-                        more, end = inflate(data, end)
-                        content += more
+                found, end = read_member(data, at)
+                if all(piece.problem for piece in found) and found:
+                    raise ValueError(found[-1].problem)
             else:
                 headers, payload, end = parse_record(data, at)
-                found.append((headers, payload))
-        except (ValueError, EOFError, zlib.error) as error:
+                found = [Piece(None, headers, payload)]
+        except (ValueError, EOFError) as error:
             if lost_from is None:
                 lost_from, problem = at, str(error)
             restart = RESTART.search(data, at + 1)
@@ -216,8 +272,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
         if lost_from is not None:
             yield lost_from, at, problem, {}, b""
             lost_from = None
-        for headers, payload in found:
-            yield at, end, None, headers, payload
+        for piece in found:
+            yield at, end, *piece
         at = end
     if lost_from is not None:
         yield lost_from, len(data), problem, {}, b""

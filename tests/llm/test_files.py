@@ -1,5 +1,7 @@
 """Archives and token files: exact round trips, also from damaged bytes."""
 
+import gzip
+import hashlib
 import os
 import zlib
 
@@ -32,6 +34,23 @@ def test_salvage_skips_only_damaged_records():
     assert [start for start, *_ in found] == ends[:-1] and ends[-1] == len(data)
 
 
+def test_salvage_inside_members():
+    # Deliberately corrupted archives of five records, gzipped as a whole.
+    records = [warc.record_bytes("response", f"urn:r:{i}", "u", hashlib.sha256(b"abc%d" % i).hexdigest(), 4, "", b"abc%d" % i) for i in range(5)]
+
+    def ids(data):
+        return [h.get("warc-record-id", problem) for *_, problem, h, _ in warc.salvage(data)]
+
+    plain = b"".join(records)
+    assert ids(gzip.compress(plain)) == [f"<urn:r:{i}>" for i in range(5)]
+    wrong = gzip.compress(plain.replace(b"abc2", b"abcX"))
+    assert ids(wrong) == ["<urn:r:0>", "<urn:r:1>", "payload digest differs", "<urn:r:3>", "<urn:r:4>"]
+    too_long = gzip.compress(plain.replace(b"Content-Length: 82", b"Content-Length: 99999", 1))
+    assert ids(too_long + gzip.compress(records[0])) == ["record cut short", *[f"<urn:r:{i}>" for i in (1, 2, 3, 4, 0)]]
+    cut = ids(gzip.compress(plain, 0)[: -len(records[4])] + gzip.compress(records[0]))
+    assert cut == [*(f"<urn:r:{i}>" for i in range(4)), cut[4], "<urn:r:0>"] and "urn" not in cut[4]
+
+
 def test_codes_fit_and_decode():
     rng = np.random.default_rng(1)
     for sizes, symbols in (([], 3), ([0, 1, 0], 3), ([511, 512, 513, 0, 2000], 900)):
