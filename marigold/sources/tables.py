@@ -213,9 +213,22 @@ def _upsert(
         insert_columns=insert_columns,
         source_wins=source_wins,
     )
-    merged.write.mode("overwrite").parquet(f"{staging}/rows")
-    _mark_pending(spark, staging, True)
-    _apply_staged(spark, staging, path, partition_by, arrange)
+    _stage_and_apply(merged, staging, path, partition_by, arrange)
+
+
+def _stage_and_apply(rows: DataFrame, staging: str, path: str, partition_by: str | None, arrange: Callable[[DataFrame], DataFrame]) -> None:
+    rows.write.mode("overwrite").parquet(f"{staging}/rows")
+    _mark_pending(rows.sparkSession, staging, True)
+    _apply_staged(rows.sparkSession, staging, path, partition_by, arrange)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, layout: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the partitions present in ``rows``, which may be read from the same
+    table, and leave the files of all others alone."""
+    staging = _staging_path(rows.sparkSession, path)
+    if _is_pending(rows.sparkSession, staging):
+        _apply_staged(rows.sparkSession, staging, path, partition_by, lambda staged: staged)
+    _stage_and_apply(rows, staging, path, partition_by, layout)
 
 
 def _apply_staged(spark: SparkSession, staging: str, path: str, partition_by: str | None, arrange: Callable[[DataFrame], DataFrame]) -> None:
