@@ -2,17 +2,19 @@
 
 A bounded sample of labelled documents shows which words, and which
 word beginnings, go with the label. Every document becomes a TF-IDF vector over
-these terms, with term frequencies counted over all documents. Its nearest
-labelled examples by cosine are found exactly with an inverted index in blocks:
-the largest weight of each term in a block bounds every similarity there, and
-blocks are searched only while their bound beats the neighbours found so far.
+these terms, with term frequencies counted over all documents; all its words
+together are one more term, so one chance hit in a long text weighs little. Its
+nearest labelled examples by cosine are found exactly with an inverted index in
+blocks: the largest weight of each term in a block bounds every similarity there,
+and blocks are searched only while their bound beats the neighbours found so far.
 Neighbours vote with the square of their similarity; a share of the overall
-rate is mixed in, so few or distant neighbours give cautious scores.
+rate is mixed in, so few or distant neighbours give cautious scores. Examples with
+the same words, as often each, are at no distance at all and decide alone.
 
 Defined results: null and empty texts, and texts without any telling term, get
-the rate of labelled examples without telling terms; without labels every score
-is 0; rows with a null label or key teach nothing; repeated texts teach once
-and score alike.
+the rate of labelled examples without telling terms, unless an example has the
+same words; without labels every score is 0; rows with a null label or key teach
+nothing; repeated texts score alike.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +39,11 @@ MAX_LABELLED = 20_000
 #: From this score on a document is rejected.
 REJECT_FROM = 0.7
 #: Neighbours that vote, and the weight of the overall rate beside them.
-NEIGHBOURS = 15
-PRIOR_WEIGHT = 0.3
+NEIGHBOURS = 7
+PRIOR_WEIGHT = 0.1
+#: Weight of the term for all words. Others weigh their inverse document frequency
+#: times how well they tell.
+ALL_WORDS_WEIGHT = 3.0
 #: A telling term occurs in so many labelled-toxic texts at least, in more of
 #: them than of others, and by so many standard deviations more than by chance.
 MIN_TEXTS = 3
@@ -60,8 +66,10 @@ def term_counts(text: str | None) -> Counter[str]:
     return found
 
 
-def telling_terms(labelled: DataFrame, text: str, label: str) -> list[str]:
-    """Terms that go with label 1. Their number is bounded by the sample's size."""
+def telling_terms(labelled: DataFrame, text: str, label: str) -> dict[str, float]:
+    """Terms that go with label 1, and the logarithm of how much likelier they make
+    it. A beginning stands for all that begins with it. Their number is bounded by
+    the sample's size."""
 
     @F.pandas_udf("array<string>")
     def terms(texts: pd.Series) -> pd.Series:
@@ -70,36 +78,46 @@ def telling_terms(labelled: DataFrame, text: str, label: str) -> list[str]:
     once = labelled.dropDuplicates([text])
     texts, toxic = once.agg(F.count(F.lit(1)), F.sum(label)).first()
     if not toxic or toxic == texts:
-        return []
+        return {}
     rate = toxic / texts
     counted = once.select(F.explode(terms(text)).alias("term"), label).groupBy("term")
     counted = counted.agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("toxic")).where(F.col("toxic") >= MIN_TEXTS)
     deviations = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
     kept = counted.where((deviations >= MIN_DEVIATIONS) & (F.col("toxic") * 2 > F.col("n")))
-    return sorted(row["term"] for row in kept.select("term").collect())
+    clean = texts - toxic
+    with_term = (F.col("toxic") + 0.5) / (F.col("n") - F.col("toxic") + 0.5)
+    without = (toxic - F.col("toxic") + 0.5) / (clean - F.col("n") + F.col("toxic") + 0.5)
+    telling = {row["term"]: row["odds"] for row in kept.select("term", F.log(with_term / without).alias("odds")).collect()}
+    longer = {t for t in telling if any(t[:size] + "*" in telling for size in BEGINNINGS if size < len(t.rstrip("*")))}
+    return {t: telling[t] for t in sorted(telling.keys() - longer)}
 
 
 def term_vector(text: Column, vocabulary: list[str]) -> Column:
-    """Array of (term, n): positions in ``vocabulary``, ascending, and counts."""
+    """(words, vector): a hash of the text's words and their counts, and an array of
+    (term, n), positions in ``vocabulary``, ascending, and counts. The position after
+    the last counts all words. Texts without a telling term have an empty vector."""
     places = {term: i for i, term in enumerate(vocabulary)}
     shortest = min(BEGINNINGS)
     starts = {term[:shortest] for term in vocabulary if term.endswith("*")}
 
-    def vector(value: str | None) -> list[tuple[int, int]]:
+    def vector(words: Counter[str]) -> list[tuple[int, int]]:
         found: Counter[int] = Counter()
-        for word, n in Counter(WORD.findall((value or "").lower())).items():
+        for word, n in words.items():
             if word in places:
                 found[places[word]] += n
             if word[:shortest] in starts:
                 for size in BEGINNINGS:
                     if len(word) > size and (start := word[:size] + "*") in places:
                         found[places[start]] += n
-        return sorted(found.items())
+        return [*sorted(found.items()), (len(vocabulary), words.total())] if found else []
 
-    @F.pandas_udf("array<struct<term:int,n:int>>")
-    def vectors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<words:string,vector:array<struct<term:int,n:int>>>")
+    def vectors(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([[{"term": t, "n": n} for t, n in vector(value)] for value in batch], dtype=object)
+            counted = [Counter(WORD.findall((value or "").lower())) for value in batch]
+            hashes = [xxhash.xxh128_hexdigest(repr(sorted(words.items()))) for words in counted]
+            found = [[{"term": t, "n": n} for t, n in vector(words)] for words in counted]
+            yield pd.DataFrame({"words": hashes, "vector": found})
 
     return vectors(text)
 
@@ -170,19 +188,22 @@ def score_documents(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
     # Thinned out to a bounded number of rows of two numbers each.
     sample = F.broadcast(known.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20)))
     docs = docs.select(key, F.coalesce(text, F.lit("")).alias("text"))
-    vocabulary = telling_terms(docs.join(sample, key).select("text", "toxic"), "text", "toxic")
+    telling = telling_terms(docs.join(sample, key).select("text", "toxic"), "text", "toxic")
+    vocabulary = list(telling)
 
-    vectors = stored(docs.select(key, term_vector(F.col("text"), vocabulary).alias("vector")), f"{work}/vectors")
+    read = docs.select(key, term_vector(F.col("text"), vocabulary).alias("read"))
+    vectors = stored(read.select(key, "read.words", "read.vector"), f"{work}/vectors")
     texts = vectors.count()
-    idf = np.full(len(vocabulary), math.log(1.0 + texts))
-    for row in vectors.select(F.explode("vector.term").alias("term")).groupBy("term").count().collect():
-        idf[row["term"]] = math.log(1.0 + texts / row["count"])
-    distinct = vectors.join(sample, key).groupBy("vector").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"))
-    examples = [([(t["term"], t["n"]) for t in row["vector"]], row["n"], row["toxic"]) for row in distinct.collect()]
+    weights = np.array([*telling.values(), ALL_WORDS_WEIGHT])
+    for row in vectors.select(F.explode("vector.term").alias("term")).where(F.col("term") < len(telling)).groupBy("term").count().collect():
+        weights[row["term"]] *= math.log(1.0 + texts / row["count"])
+    taught = stored(vectors.join(sample, key).select("words", "vector", "toxic"), f"{work}/examples")
+    counts = F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")
+    examples = [([(t["term"], t["n"]) for t in row["vector"]], row["n"], row["toxic"]) for row in taught.groupBy("vector").agg(*counts).collect()]
     labelled, toxic = sum(n for _, n, _ in examples), sum(t for _, _, t in examples)
     rate = toxic / labelled if labelled else 0.0
     blank = next(((t + rate) / (n + 1) for v, n, t in examples if not v), rate)
-    index = BlockIndex([e for e in examples if e[0]], idf)
+    index = BlockIndex([(v or [(len(vocabulary), 1)], n, t) for v, n, t in examples], weights)
 
     @F.pandas_udf("struct<score:double,evidence:string>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -191,11 +212,17 @@ def score_documents(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
             rows = [tuple((t["term"], t["n"]) for t in vector) for vector in batch]
             for vector in set(rows) - found.keys():
                 near = index.nearest(list(vector), NEIGHBOURS)
-                shared = set(index.vectors[near[0][1]][0].tolist()) & {t for t, _ in vector} if near else ()
+                shared = set(index.vectors[near[0][1]][0].tolist()) & {t for t, _ in vector[:-1]} if near else ()
                 found[vector] = index.vote(near, rate), " ".join(vocabulary[t] for t in sorted(shared))
             yield pd.DataFrame([found[row] for row in rows], columns=["score", "evidence"])
 
-    return vectors.select(key, judge("vector").alias("found")).select(key, "found.score", "found.evidence")
+    # At most as many rows as the bounded sample.
+    equal = F.broadcast(taught.groupBy("words").agg(*counts))
+    decided = (F.col("toxic") + PRIOR_WEIGHT * rate) / (F.col("n") + PRIOR_WEIGHT)
+    # Vectors are few bytes each: spread by rows, not by file size, before they are judged.
+    spread = vectors.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    judged = spread.withColumn("found", judge("vector")).join(equal, "words", "left")
+    return judged.select(key, F.coalesce(decided, "found.score").alias("score"), "found.evidence")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marigold.llm import html_text, mixing, secrets, toxicity, url_rules
 
@@ -125,6 +126,23 @@ def test_insults_raise_the_score(spark):
     assert {r["score"] for r in unlabelled.collect()} == {0.0}
 
 
+def test_same_words_as_an_example_decide(spark):
+    # Made-up texts: the labelled toxic one has no word that tells.
+    rows = [(i, f"plain text number{i}", 0) for i in range(50)] + [(50, "an odd remark", 1), (51, "An odd, odd remark", None), (52, "Remark: an ODD", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").withColumn("score", F.lit("kept apart"))
+    got = {r["doc_id"]: r["score"] for r in toxicity.score_documents(table, table, "doc_id", "text", "toxic").collect()}
+    assert got[52] == got[50] >= toxicity.REJECT_FROM > 0.1 > got[51]
+    assert {r["doc_id"] for r in toxicity.without_toxic(table, table, "doc_id", "text", "toxic").collect()} == {*range(50), 51}
+    assert toxicity.score_documents(table.limit(0), table, "doc_id", "text", "toxic").count() == 0
+
+
+def test_held_out_documents_are_judged_rightly(spark, data_root):
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    judged = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id")
+    rejected = {r["toxic"]: r["share"] for r in judged.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert rejected[1] >= 0.9 and rejected[0] <= 0.01
+
+
 def test_targets_share_words_by_weight_up_to_the_limit(spark, docs):
     rows = [("a", 100), ("b", 1000), ("c", 1000), (None, 10), ("d", 0)]
     got = {r["source"]: r["target"] for r in mixing.source_targets(spark.createDataFrame(rows, "source string, size long"), (5.0, 2.0, 1.0), 3).collect()}
