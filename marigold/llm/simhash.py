@@ -106,6 +106,8 @@ def link_near(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     reach = max_bits // 2
+    # A few bytes a row become many rows: spread by rows before, not by size.
+    fingerprints = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cells = spread_around(fingerprints.withColumn("cell", popcount_cell(F.col("bits"))), "cell", NEXT_CELLS, reach)
     shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cell")
     candidates = cells.join(shared, "cell", "left_semi").select("id", "bits").distinct()
