@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from marigold.plans import baskets, gold, history, marts, orders, prices, refresh, repair
+from marigold.plans import baskets, change_log, gold, history, marts, orders, prices, refresh, repair
 from marigold.plans.dimensions import silver_customers, silver_products
 from marigold.sources import raw
 from marigold.sources.tables import read_table
@@ -101,3 +101,22 @@ def test_tables_take_columns_nobody_declared(spark, data_root, scratch):
             table = read_table(spark, path)
             assert table.where(early.eqNullSafe(F.col("channel").isNotNull())).isEmpty()
             assert table.select("channel").distinct().count() == 2
+
+
+def test_change_log_takes_batches_once_and_rebuilds_silver(spark, data_root, scratch):
+    records = raw.order_records(spark, os.path.join(data_root, "odd"))
+    stamps = sorted(r[0] for r in records.select("read_timestamp").distinct().collect())
+    middle = stamps[len(stamps) // 2]
+    change_log.log_changes(records.where(F.col("read_timestamp") <= F.lit(middle)), f"{scratch}/log")
+    # A run over everything takes the early batches a second time; so does the last one.
+    for _ in range(2):
+        change_log.log_changes(records, f"{scratch}/log")
+    log = read_table(spark, f"{scratch}/log")
+    change_log.log_changes(records, f"{scratch}/at_once")
+    at_once = read_table(spark, f"{scratch}/at_once")
+    assert normalized(spark_rows(log.select(*change_log.LOG_COLUMNS))) == normalized(spark_rows(at_once.select(*change_log.LOG_COLUMNS)))
+    for moment in (None, middle):
+        until = records if moment is None else records.where(F.col("read_timestamp") <= F.lit(moment))
+        assert normalized(spark_rows(change_log.silver_at(log, moment))) == normalized(spark_rows(orders.silver_lines(until)))
+    moved = log.groupBy(*orders.SILVER_KEY).agg(F.sum("qty_change").alias("order_qty"))
+    assert normalized(spark_rows(moved)) == normalized(spark_rows(orders.silver_lines(records).select(*orders.SILVER_KEY, "order_qty")))
