@@ -26,7 +26,7 @@ from marigold.plans.dimensions import (
 from marigold.session import new_workspace
 from marigold.sources import raw
 from marigold.sources import warehouse as wh
-from marigold.sources.tables import read_table
+from marigold.sources.tables import kept, read_table
 
 FACT_COLUMNS = (
     "order_line_id",
@@ -272,10 +272,12 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks over the marts, which are written once and read back for all."""
+    work = new_workspace(spark, "quality")
     return quality_checks(
-        dim_customer_rows(silver_customers(spark, data_dir)),
-        dim_product_rows(silver_products(spark, data_dir)),
-        revenue_fact_frame(spark, data_dir),
+        kept(dim_customer_rows(silver_customers(spark, data_dir)), f"{work}/dim_customers"),
+        kept(dim_product_rows(silver_products(spark, data_dir)), f"{work}/dim_products"),
+        kept(revenue_fact_frame(spark, data_dir), f"{work}/fact_orders"),
     )
 
 

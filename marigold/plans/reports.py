@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marigold.functions import columns as C
-from marigold.functions import rules
 from marigold.operators import checks
 from marigold.operators.dedup import duplicate_keys
-from marigold.plans import gold, marts, orders, prices
+from marigold.plans import gold, marts, orders, prices, sales
+from marigold.plans.closing import newest_quantity
 from marigold.plans.dimensions import (
     SILVER_CUSTOMERS_SQL,
     SILVER_PRODUCTS_SQL,
@@ -27,7 +27,9 @@ from marigold.plans.dimensions import (
     silver_customers,
     silver_products,
 )
+from marigold.session import new_workspace
 from marigold.sources import raw
+from marigold.sources.tables import kept
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,49 +41,17 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_division_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, priced lines, units and revenue per product division and order year."""
-    fact = marts.revenue_fact_frame(spark, data_dir)
-    prod = silver_products(spark, data_dir).select(F.col("product_id").alias("__pid"), "division")
-    # Summed per product first: the join sees a row per product and year.
-    per = fact.groupBy("product_id", F.year("order_placement_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("price_inr").alias("priced_lines"),
-        F.sum("order_qty").alias("total_qty"),
-        F.sum("revenue").alias("revenue"),
-    )
-    df = per.join(prod, per["product_id"] == prod["__pid"], "left")
-    sums = [F.sum(c).alias(c) for c in ("lines", "priced_lines", "total_qty", "revenue")]
-    return df.groupBy(F.coalesce("division", F.lit(rules.UNASSIGNED_TEXT)).alias("division"), "year").agg(*sums)
+    return sales.revenue_by_division_year(sales.tables_from_records(spark, data_dir))
 
 
 def revenue_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, priced lines and revenue per customer city and order month."""
-    fact = marts.revenue_fact_frame(spark, data_dir).where(F.col("order_placement_date").isNotNull())
-    cust = silver_customers(spark, data_dir).select(F.col("customer_id").alias("__cid"), "city")
-    # Summed per customer first: a large distributor is one row per month in the join.
-    per = fact.groupBy("customer_id", C.month_start("order_placement_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("price_inr").alias("priced_lines"),
-        F.sum("revenue").alias("revenue"),
-    )
-    df = per.join(cust, per["customer_id"] == cust["__cid"], "left")
-    sums = [F.sum(c).alias(c) for c in ("lines", "priced_lines", "revenue")]
-    return df.groupBy(F.coalesce("city", F.lit(rules.UNKNOWN_TEXT)).alias("city"), "month").agg(*sums)
+    return sales.revenue_by_city_month(sales.tables_from_records(spark, data_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` customers with the highest revenue (ties: smaller id)."""
-    fact = marts.revenue_fact_frame(spark, data_dir)
-    per = (
-        fact.groupBy("customer_id")
-        .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines"))
-        .where(F.col("revenue").isNotNull())
-    )
-    top = checks.ranked_top(
-        per, [F.col("revenue").desc(), F.col("customer_id").asc_nulls_last()], k
-    )
-    cust = silver_customers(spark, data_dir).select(F.col("customer_id").alias("__cid"), "customer_name")
-    out = top.join(cust, top["customer_id"] == cust["__cid"], "left")
-    return out.select("rank", "customer_id", "customer_name", "lines", "revenue")
+    return sales.top_customers_by_revenue(sales.tables_from_records(spark, data_dir), k)
 
 
 def top_products_by_quantity(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -125,14 +95,7 @@ def price_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpriced_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and years whose dated order lines found no yearly price."""
-    fact = marts.revenue_fact_frame(spark, data_dir).where(
-        F.col("price_inr").isNull() & F.col("order_placement_date").isNotNull()
-    )
-    return fact.groupBy("product_id", F.year("order_placement_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("order_qty").alias("total_qty"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
+    return sales.unpriced_lines_report(sales.tables_from_records(spark, data_dir))
 
 
 # ------------------------------------------------------------ volumes
@@ -140,54 +103,22 @@ def unpriced_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines, units and first/last order date per ordering customer."""
-    per = _silver(spark, data_dir).groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("order_qty").alias("total_qty"),
-        F.min("order_placement_date").alias("first_order"),
-        F.max("order_placement_date").alias("last_order"),
-    )
-    cust = silver_customers(spark, data_dir).select(F.col("customer_id").alias("__cid"), "customer_name")
-    out = per.join(cust, per["customer_id"] == cust["__cid"], "left")
-    return out.select(
-        "customer_id", "customer_name", "orders", "lines", "total_qty", "first_order", "last_order"
-    )
+    return sales.customer_activity(sales.tables_from_records(spark, data_dir))
 
 
 def product_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, lines and buying customers per product and order month."""
-    silver = _silver(spark, data_dir).where(F.col("order_placement_date").isNotNull())
-    per = silver.groupBy("product_code", C.month_start("order_placement_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("order_qty").alias("total_qty"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
-    prod = silver_products(spark, data_dir).select(F.col("product_id").alias("__pid"), "product")
-    out = per.join(prod, per["product_code"] == prod["__pid"], "left")
-    return out.select("product_code", "month", "product", "lines", "total_qty", "customers")
+    return sales.product_sales_by_month(sales.tables_from_records(spark, data_dir))
 
 
 def daily_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines, customers and units per order date."""
-    silver = _silver(spark, data_dir).where(F.col("order_placement_date").isNotNull())
-    return silver.groupBy(F.col("order_placement_date").alias("order_date")).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("order_qty").alias("total_qty"),
-    )
+    return sales.daily_order_volume(sales.tables_from_records(spark, data_dir))
 
 
 def promo_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines and units per promotion code and order month."""
-    silver = _silver(spark, data_dir).where(
-        F.col("promo_code").isNotNull() & F.col("order_placement_date").isNotNull()
-    )
-    return silver.groupBy("promo_code", C.month_start("order_placement_date").alias("month")).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("order_qty").alias("total_qty"),
-    )
+    return sales.promo_usage_by_month(sales.tables_from_records(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,39 +162,15 @@ def quarantine_rate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that arrived with several quantities, with the range and the
     quantity silver kept."""
-    key = list(orders.SILVER_KEY)
     lines = orders.route(orders.clean_orders(spark, data_dir), True)
-    per = (
-        lines.groupBy(*key)
-        .agg(
-            F.count_distinct("order_qty").alias("versions"),
-            F.count(F.lit(1)).alias("rows"),
-            F.min("order_qty").alias("min_qty"),
-            F.max("order_qty").alias("max_qty"),
-        )
-        .where(F.col("versions") >= 2)
-    )
-    kept = _silver(spark, data_dir).select(
-        *[F.col(k).alias("__" + k) for k in key], F.col("order_qty").alias("final_qty")
-    )
-    cond = None
-    for k in key:
-        c = per[k].eqNullSafe(kept["__" + k])
-        cond = c if cond is None else cond & c
-    out = per.join(kept, cond, "left")
-    return out.select(
-        "order_id",
-        "order_placement_date",
-        F.col("product_code").alias("product_id"),
-        "versions",
-        "rows",
-        "min_qty",
-        "max_qty",
-        "final_qty",
+    versions = lines.groupBy(*orders.SILVER_KEY).agg(
+        F.count_distinct("order_qty").alias("versions"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min("order_qty").alias("min_qty"),
+        F.max("order_qty").alias("max_qty"),
+        newest_quantity().alias("final_qty"),
     )
-
-
-# ------------------------------------------------------------ dimension audits
+    return versions.where("versions >= 2").withColumnRenamed("product_code", "product_id")
 
 
 def customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,12 +342,14 @@ def distinct_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of every layer table side by side."""
+    """Row counts of every layer table side by side. Tables that others build on
+    are written once and read back."""
+    work = new_workspace(spark, "reconciliation")
     order_recs = raw.order_records(spark, data_dir)
-    silver = orders.silver_lines(order_recs)
-    customers = clean_customers(raw.customer_records(spark, data_dir), raw.city_fixes(spark, data_dir))
-    products = clean_products(raw.product_records(spark, data_dir))
-    silver_prices = prices.clean_prices(raw.price_records(spark, data_dir), products)
+    silver = kept(orders.silver_lines(order_recs), f"{work}/orders")
+    customers = kept(clean_customers(raw.customer_records(spark, data_dir), raw.city_fixes(spark, data_dir)), f"{work}/customers")
+    products = kept(clean_products(raw.product_records(spark, data_dir)), f"{work}/products")
+    silver_prices = kept(prices.clean_prices(raw.price_records(spark, data_dir), products), f"{work}/prices")
     yearly = prices.latest_price_per_year(silver_prices)
     tables = [
         ("bronze.orders", order_recs),
@@ -773,3 +682,18 @@ select case when recorded then 'recorded' when fixed then 'corrected' else 'miss
        count(*) as customers
 from c group by 1
 """
+
+#: Rows and lines of each report of the nightly run.
+NIGHTLY_REPORTS_SQL = " union all ".join(
+    f"select '{name}' as report, count(*) as rows, cast(coalesce(sum(lines), 0) as bigint) as lines from ({statement})"
+    for name, statement in {
+        "revenue_by_division_year": REVENUE_BY_DIVISION_YEAR_SQL,
+        "revenue_by_city_month": REVENUE_BY_CITY_MONTH_SQL,
+        "top_customers_by_revenue": TOP_CUSTOMERS_BY_REVENUE_SQL,
+        "customer_activity": CUSTOMER_ACTIVITY_SQL,
+        "product_sales_by_month": PRODUCT_SALES_BY_MONTH_SQL,
+        "daily_order_volume": DAILY_ORDER_VOLUME_SQL,
+        "promo_usage_by_month": PROMO_USAGE_BY_MONTH_SQL,
+        "unpriced_lines_report": UNPRICED_LINES_REPORT_SQL,
+    }.items()
+)

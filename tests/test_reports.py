@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from marigold.plans import follow_up, reports
+from marigold.plans import follow_up, reports, sales
 
 BAR, SHAKE = "10000010", "10000020"
 # order, date, customer, product, quantity, day read, file
@@ -89,3 +89,11 @@ def test_report(spark, data_dir, report):
 def test_partition_sizes_are_measured_on_the_stored_table(spark, data_dir):
     got = {r["month"]: (r["rows"], r["files"]) for r in follow_up.silver_partition_sizes(spark, data_dir).collect()}
     assert got == {m: (1, 1) for m in (day("2024-01-01"), day("2024-03-01"), day("2025-01-01"), None)}
+
+
+def test_nightly_run_replaces_its_reports(spark, data_dir, scratch):
+    runs = [sales.write_reports(sales.store_tables(spark, data_dir, scratch), f"{scratch}/reports").collect() for _ in range(2)]
+    assert runs[0] == runs[1] and len(runs[0]) == len(sales.NIGHTLY)
+    lines = {r["report"]: r["lines"] for r in runs[0]}
+    silver = spark.read.parquet(f"{scratch}/silver/orders").count()
+    assert lines["revenue_by_division_year"] == lines["customer_activity"] == silver == 4
