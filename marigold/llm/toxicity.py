@@ -111,13 +111,18 @@ def term_vector(text: Column, vocabulary: list[str]) -> Column:
                         found[places[start]] += n
         return [*sorted(found.items()), (len(vocabulary), words.total())] if found else []
 
+    def read(value: str | None) -> tuple[str, list[dict[str, int]]]:
+        words = Counter(WORD.findall((value or "").lower()))
+        digest = xxhash.xxh128()
+        for word in sorted(words):
+            digest.update(f"{word} {words[word]} ")
+        return digest.hexdigest(), [{"term": t, "n": n} for t, n in vector(words)]
+
     @F.pandas_udf("struct<words:string,vector:array<struct<term:int,n:int>>>")
     def vectors(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counted = [Counter(WORD.findall((value or "").lower())) for value in batch]
-            hashes = [xxhash.xxh128_hexdigest(repr(sorted(words.items()))) for words in counted]
-            found = [[{"term": t, "n": n} for t, n in vector(words)] for words in counted]
-            yield pd.DataFrame({"words": hashes, "vector": found})
+            # One text's words at a time are in memory.
+            yield pd.DataFrame([read(value) for value in batch], columns=["words", "vector"])
 
     return vectors(text)
 
