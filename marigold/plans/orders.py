@@ -264,42 +264,6 @@ def orders_append_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*cols, *[c for c in df.columns if c not in cols])
 
 
-def replay_batches(
-    spark: SparkSession,
-    bronze: DataFrame,
-    silver_path: str,
-    quarantine_path: str,
-    batches_per_step: int = 1,
-) -> int:
-    """Rebuild silver by replaying bronze one ingest batch (rows sharing a
-    ``read_timestamp``) at a time, oldest first, upserting each into the
-    tables written by the previous step. Consecutive batches may be grouped
-    into one step; the end result is the same. Returns the number of steps."""
-    stamps = [
-        r[0]
-        for r in bronze.select("read_timestamp").distinct().orderBy("read_timestamp").collect()
-    ]
-    steps = 0
-    for i in range(0, len(stamps), batches_per_step):
-        lo, hi = stamps[i], stamps[min(i + batches_per_step, len(stamps)) - 1]
-        batch = bronze.where(F.col("read_timestamp").between(lo, hi))
-        update_silver(batch, silver_path, quarantine_path)
-        steps += 1
-    return steps
-
-
-def silver_replay_by_batch(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
-    """Silver after replaying every ingest batch in time order; consecutive
-    batches are grouped into about ``steps`` upserts."""
-    ws = new_workspace(spark, "orders-replay")
-    bronze = raw.order_records(spark, data_dir)
-    n = bronze.select("read_timestamp").distinct().count()
-    per_step = max(1, -(-n // steps))
-    silver = f"{ws}/silver/orders"
-    replay_batches(spark, bronze, silver, f"{ws}/silver/orders_quarantine", per_step)
-    return read_lines(spark, silver)
-
-
 # ------------------------------------------ the results stated in SQL (DuckDB)
 # Independent statements of what the order queries return, over the raw
 # tables registered as views under their own names.

@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from marigold.plans import gold, marts, orders, prices
+from marigold.plans import change_batches, gold, marts, orders, prices
 from marigold.plans.dimensions import clean_customers, clean_products
 
 ORDER_SCHEMA = (
@@ -198,7 +198,7 @@ def test_replay_in_steps_equals_full_run(spark, scratch):
     want = orders.silver_lines(raw)
     for per_step in (1, 2, 3):
         silver = f"{scratch}/s{per_step}"
-        orders.replay_batches(spark, raw, silver, f"{scratch}/q{per_step}", per_step)
+        change_batches.replay_batches(spark, raw, silver, f"{scratch}/q{per_step}", per_step)
         got = orders.read_lines(spark, silver)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     # Replaying everything again changes nothing.
