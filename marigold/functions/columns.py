@@ -72,9 +72,9 @@ def parse_date(c: ColumnOrName, formats: Sequence[tuple[str, str]]) -> Column:
     return tries[0] if len(tries) == 1 else F.coalesce(*tries)
 
 
-def parse_order_date(c: ColumnOrName) -> Column:
+def parse_order_date(c: ColumnOrName, formats: Sequence[tuple[str, str]] = rules.ORDER_DATE_FORMATS) -> Column:
     """Order date text (optionally led by a weekday) as a date."""
-    return parse_date(strip_weekday_prefix(c), rules.ORDER_DATE_FORMATS)
+    return parse_date(strip_weekday_prefix(c), formats)
 
 
 def parse_price_month(c: ColumnOrName) -> Column:

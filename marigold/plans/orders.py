@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marigold.functions import columns as C
+from marigold.functions import rules
 from marigold.operators.dedup import keep_first
 from marigold.operators.layout import cluster_by
 from marigold.operators.upsert import newest_wins
@@ -82,7 +83,7 @@ def _with_promo(df: DataFrame) -> DataFrame:
     return df if "promo_code" in df.columns else df.withColumn("promo_code", F.lit(None).cast("string"))
 
 
-def parse_order_lines(raw_lines: DataFrame) -> DataFrame:
+def parse_order_lines(raw_lines: DataFrame, date_formats: Sequence[tuple[str, str]] = rules.ORDER_DATE_FORMATS) -> DataFrame:
     """Typed order lines: bad quantities dropped, customer ids flagged, dates
     parsed (unparsable dates become null and the line is kept). Columns that
     the files gained later follow unchanged. Repeated lines are not collapsed yet."""
@@ -91,7 +92,7 @@ def parse_order_lines(raw_lines: DataFrame) -> DataFrame:
         df.withColumn("order_qty", C.parse_quantity("order_qty"))
         .where(C.is_positive_finite("order_qty"))
         .withColumn("is_valid_customer", C.is_digits("customer_id"))
-        .withColumn("order_placement_date", C.parse_order_date("order_placement_date"))
+        .withColumn("order_placement_date", C.parse_order_date("order_placement_date", date_formats))
         .select(*CLEAN_COLUMNS, *[c for c in df.columns if c not in CLEAN_COLUMNS])
     )
 
