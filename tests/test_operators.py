@@ -1,6 +1,7 @@
 """Deduplication, merge and layout operators on small hand-made rows."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,9 @@ def test_recommended_settings_apply(spark):
     apply_recommended(spark)
     for key, value in RECOMMENDED_CONF.items():
         assert spark.conf.get(key) == value
+
+
+def test_merge_joins_once(spark, capsys):
+    target = spark.createDataFrame([("a", "x", 1)], SCHEMA)
+    merge_rows(target, target.limit(1), ["k"]).explain()
+    assert len(re.findall(r"\w+Join", capsys.readouterr().out)) == 1
