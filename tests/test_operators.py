@@ -130,3 +130,17 @@ def test_merge_joins_once(spark, capsys):
     target = spark.createDataFrame([("a", "x", 1)], SCHEMA)
     merge_rows(target, target.limit(1), ["k"]).explain()
     assert len(re.findall(r"\w+Join", capsys.readouterr().out)) == 1
+
+
+def test_zorder_within_months_writes_few_files(spark, scratch):
+    df = spark.range(0, 4000, 1, 4).select(
+        (F.col("id") % 12).cast("int").alias("month"), (F.col("id") % 360).alias("day"), F.hash("id").cast("long").alias("customer")
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        zorder_by(df, F.col("customer"), F.col("day"), within="month").write.partitionBy("month").parquet(scratch + "/t")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = read_table(spark, f"{scratch}/t")
+    assert stored.count() == 4000
+    assert len(stored.inputFiles()) <= 12 + 4
