@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from marigold.plans import baskets, change_log, gold, history, marts, orders, prices, refresh, repair
+from marigold.plans import baskets, change_log, delta_load, gold, history, marts, orders, prices, refresh, repair
 from marigold.plans.dimensions import silver_customers, silver_products
 from marigold.sources import raw
 from marigold.sources.tables import read_table
@@ -127,3 +127,15 @@ def test_first_upsert_reads_nothing_back(spark, scratch):
     found = refresh.upsert_counted(rows, f"{scratch}/t", ["k"], lambda new: new.write.parquet(f"{scratch}/t"), f"{scratch}/work", by_month=False)
     assert [tuple(r) for r in found.collect()] == [("a", "inserted")]
     assert read_table(spark, f"{scratch}/work/changes") is None
+
+
+def test_first_delta_load_compares_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(delta_load, "compared", None)
+    lines = spark.createDataFrame(
+        [("o1", "2025-07-01", "7", "p1", 2.0, None, "2025-07-02 00:00:00", "f", 1)],
+        "order_id string, order_placement_date string, customer_id string, product_code string, order_qty double, promo_code string, read_timestamp string, file_name string, file_size bigint",
+    ).withColumns({"order_placement_date": F.to_date("order_placement_date"), "read_timestamp": F.to_timestamp("read_timestamp")})
+    yearly = spark.createDataFrame([("p1", "c1", "2025", 3.0)], "product_id string, product_code string, year string, price_inr double")
+    export = delta_load.load_changes(lines, yearly, scratch)
+    assert [(r["order_id"], r["change"], r["revenue_before"]) for r in export.collect()] == [("o1", "insert", None)]
+    assert read_table(spark, f"{scratch}/fact_orders").count() == 1
