@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marigold.functions import columns as C
+from marigold.functions import rules
 
 
 def one_col(spark, values, fn, dtype="string"):
@@ -37,6 +38,18 @@ def test_order_dates(spark):
     assert one_col(spark, bad, C.parse_order_date) == [None] * len(bad)
 
 
+def test_dates_that_differ_between_formats(spark):
+    text = ["2025-07-01", "Tue, 2025-07-01", "2025-02-31", "2025/07/01", "01-07-2025", "July 01, 2025", "TBD", None]
+    plain = rules.ORDER_DATE_FORMATS
+    wider = (*plain, ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
+    gained = [True, True, False, False, False, False, False, False]
+    assert one_col(spark, text, lambda c: C.order_date_differs(c, plain, wider)) == gained
+    assert one_col(spark, text, lambda c: C.order_date_differs(c, wider, plain)) == gained
+    assert not any(one_col(spark, text, lambda c: C.order_date_differs(c, plain, plain)))
+    other = (("MM-dd-yyyy", plain[1][1]), *plain)
+    assert one_col(spark, text, lambda c: C.order_date_differs(c, plain, other)) == [False] * 4 + [True] + [False] * 3
+
+
 def test_price_months(spark):
     vals = ["2025-07-15", "2025/07/15", "15/07/2025", "15-07-2025", "n/a", "2024/13/01", "Mar 2024", "20240301", None]
     got = one_col(spark, vals, C.parse_price_month)
