@@ -202,7 +202,7 @@ def ingest_bronze_orders(spark: SparkSession, data_dir: str, workspace: str) ->
         f"{raw.table_path(data_dir, 'order_records')}*",
         bronze,
         f"{workspace}/_checkpoints/bronze_orders",
-        raw.read_records(spark, data_dir, "order_records").columns,
+        raw.order_records(spark, data_dir).columns,
         fmt="parquet",
         carried_lineage=True,
         path_glob="*.parquet",

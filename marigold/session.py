@@ -50,6 +50,20 @@ def tune_file_listing(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_PARALLELISM, str(cores))
 
 
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_SPARK_DEFAULT_SCAN_BYTES = "134217728b"
+
+
+def tune_order_scans(spark: SparkSession) -> None:
+    """Read order records in parts of 32 MB instead of 128 MB.
+
+    A landed line takes about a dozen bytes in its file but some two hundred in
+    memory, where tasks sort the lines they read to find each one's newest version.
+    A value the user has set is left alone."""
+    if spark.conf.get(_SCAN_BYTES, _SPARK_DEFAULT_SCAN_BYTES) == _SPARK_DEFAULT_SCAN_BYTES:
+        spark.conf.set(_SCAN_BYTES, "32m")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; on a local session without one, a new
     private folder is created and registered (never on a cluster)."""

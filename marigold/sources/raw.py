@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marigold.session import tune_order_scans
+
 ORDER_RECORD_COLUMNS = (
     "order_id",
     "order_placement_date",
@@ -46,6 +48,7 @@ def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed order lines: the largest table."""
+    tune_order_scans(spark)
     return read_records(spark, data_dir, "order_records")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marigold.operators.dedup import assert_unique, keep_first, latest_per_key
 from marigold.operators.layout import cluster_by, zorder_by
 from marigold.operators.upsert import merge_rows, newest_wins
+from marigold.sources import raw
 from marigold.sources.tables import read_table, upsert_table
 
 
@@ -144,3 +145,17 @@ def test_zorder_within_months_writes_few_files(spark, scratch):
     stored = read_table(spark, f"{scratch}/t")
     assert stored.count() == 4000
     assert len(stored.inputFiles()) <= 12 + 4
+
+
+def test_order_records_are_read_in_small_parts(spark, scratch):
+    size = "spark.sql.files.maxPartitionBytes"
+    spark.range(1).write.parquet(raw.table_path(scratch, "order_records"))
+    try:
+        spark.conf.unset(size)
+        raw.order_records(spark, scratch)
+        assert spark.conf.get(size) == "32m"
+        spark.conf.set(size, "64m")
+        raw.order_records(spark, scratch)
+        assert spark.conf.get(size) == "64m"
+    finally:
+        spark.conf.unset(size)
