@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marigold.operators.dedup import assert_unique, keep_first, latest_per_key
-from marigold.operators.layout import cluster_by, zorder_by
+from marigold.operators.layout import cluster_by, with_buckets, zorder_by
 from marigold.operators.upsert import merge_rows, newest_wins
 from marigold.sources import raw
 from marigold.sources.tables import read_table, upsert_table
@@ -119,6 +119,22 @@ def test_layouts_keep_rows(spark):
         assert out.exceptAll(df).count() == 0 and df.exceptAll(out).count() == 0
 
 
+def test_zorder_looks_buckets_up(spark, capsys):
+    df = spark.range(0, 5000).select("id", (F.col("id") % 900).alias("day"))
+    zorder_by(df, F.col("day"), F.col("id")).explain()
+    assert capsys.readouterr().out.count("CASE WHEN") <= 2
+
+
+def test_buckets_keep_the_order_of_values(spark):
+    df = spark.range(0, 800).select("id", F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(-F.col("id")).alias("v"), F.lit(None).cast("long").alias("none"))
+    got = with_buckets(df, {"id": "a", "v": "b", "none": "c"}, 8).orderBy("id").collect()
+    assert [r["a"] for r in got] == sorted(r["a"] for r in got)
+    assert {r["a"] for r in got} == set(range(8))
+    assert [r["b"] for r in got if r["v"] is not None] == sorted((r["b"] for r in got if r["v"] is not None), reverse=True)
+    assert {r["b"] for r in got if r["v"] is None} == {0}
+    assert {r["c"] for r in got} == {0}
+
+
 def test_recommended_settings_apply(spark):
     from marigold.session import RECOMMENDED_CONF, apply_recommended
 
