@@ -253,3 +253,24 @@ def test_prefix_then_all_equals_one_run(spark, data_root, scratch):
     bad = orders.read_lines(spark, quarantine)
     want_bad = orders.quarantine_lines(records)
     assert bad.exceptAll(want_bad).count() == 0 and want_bad.exceptAll(bad).count() == 0
+
+
+def test_new_silver_table_takes_one_shuffle(spark, scratch):
+    rows = [
+        order("ORD1", "2025/07/01", "1", "10", "5", T1, "a.csv"),
+        order("ORD1", "Tue. 01-07-2025", "1", "10", "7", T2, "b.csv"),
+        order("ORD1", None, "1", "10", "7", T1, "a.csv"),
+        order("ORD1", "someday", "1", "10", "8", T3, "c.csv"),
+        order(None, "2025/08/01", "1", None, "1", T2, "b.csv"),
+        order(None, "2025/08/01", "2", None, "1", T2, "b.csv"),
+    ]
+    raw = spark.createDataFrame(rows, ORDER_SCHEMA)
+    lines = orders.route(orders.parse_order_lines(raw), True)
+    plan = orders.newest_by_date(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    orders.upsert_newest(lines, f"{scratch}/silver")
+    want = sorted(map(str, orders.silver_lines(raw).collect()))
+    assert len(want) == 3
+    for _ in range(2):  # the second run merges into the stored table
+        assert sorted(map(str, orders.read_lines(spark, f"{scratch}/silver").collect())) == want
+        orders.upsert_newest(lines, f"{scratch}/silver")
