@@ -28,23 +28,29 @@ LOG_COLUMNS = (*orders.SILVER_COLUMNS, "change", "qty_change")
 COMPARED = ("customer_id", "order_qty", "promo_code")
 
 
-def batch_versions(raw_lines: DataFrame) -> DataFrame:
-    """What each batch alone brings to silver: one row per batch and line."""
-    lines = orders.route(orders.parse_order_lines(raw_lines), True).select(*orders.SILVER_COLUMNS)
-    order = [F.col(c).asc_nulls_last() for c in ("customer_id", "order_qty", "promo_code", "file_name")]
-    return keep_first(lines, LOG_KEY, order)
+def placed(lines: DataFrame) -> DataFrame:
+    """``lines`` dealt out by order month and order, as the log is written. All rows of a
+    line are then in one task, so no later step shuffles them again."""
+    month = C.month_start("order_placement_date")
+    return lines.withColumn(orders.SILVER_PARTITION, month).repartition(orders.SILVER_PARTITION, "order_id")
+
+
+def batch_versions(lines: DataFrame) -> DataFrame:
+    """What each batch alone brings to silver: one row per batch and line, the ``logged``
+    one if there is any."""
+    order = [F.col("logged").desc()] + [F.col(c).asc_nulls_last() for c in ("customer_id", "order_qty", "promo_code", "file_name")]
+    return keep_first(lines, (orders.SILVER_PARTITION, *LOG_KEY), order)
 
 
 def compared_with_before(rows: DataFrame) -> DataFrame:
     """``rows`` not yet ``logged``, each with its change against the line's row
     before: insert, update or resend, and by how much the quantity moved."""
-    by_time = Window.partitionBy(*orders.SILVER_KEY).orderBy("read_timestamp", F.col("logged").desc())
+    by_time = Window.partitionBy(orders.SILVER_PARTITION, *orders.SILVER_KEY).orderBy("read_timestamp")
     state = F.struct(*COMPARED)
-    before = rows.withColumn("__before", F.lag(F.struct("read_timestamp", state.alias("state"))).over(by_time))
+    before = rows.withColumn("__before", F.lag(F.struct(F.lit(True), state.alias("state"))).over(by_time))
     change = F.when(F.col("__before").isNull(), "insert").when(F.col("__before.state").eqNullSafe(state), "resend").otherwise("update")
-    known = F.col("logged") | F.coalesce(F.col("__before.read_timestamp") == F.col("read_timestamp"), F.lit(False))
     moved = F.col("order_qty") - F.coalesce("__before.state.order_qty", F.lit(0.0))
-    return before.where(~known).select(*orders.SILVER_COLUMNS, change.alias("change"), moved.alias("qty_change"))
+    return before.where(~F.col("logged")).select(*orders.SILVER_COLUMNS, change.alias("change"), moved.alias("qty_change"), orders.SILVER_PARTITION)
 
 
 def log_changes(raw_lines: DataFrame, path: str) -> None:
@@ -52,14 +58,14 @@ def log_changes(raw_lines: DataFrame, path: str) -> None:
 
     Of the log, only lines that come again are read, from their months alone."""
     spark = raw_lines.sparkSession
-    new = kept(batch_versions(raw_lines), f"{new_workspace(spark, 'change-log')}/new")
-    rows, log = new.withColumn("logged", F.lit(False)), read_table(spark, path)
+    new = orders.route(orders.parse_order_lines(raw_lines), True).select(*orders.SILVER_COLUMNS, F.lit(False).alias("logged"))
+    log = read_table(spark, path)
     if log is not None:
+        new = kept(new, f"{new_workspace(spark, 'change-log')}/new")
         earlier = log.where(months_of(new)).select(*orders.SILVER_COLUMNS)
         again = earlier.join(new, same_key(earlier, new, orders.SILVER_KEY), "left_semi")
-        rows = rows.unionByName(again.withColumn("logged", F.lit(True)))
-    changes = compared_with_before(rows).withColumn(orders.SILVER_PARTITION, C.month_start("order_placement_date"))
-    append_evolving(changes.repartition(orders.SILVER_PARTITION, "order_id"), path, [orders.SILVER_PARTITION])
+        new = new.unionByName(again.withColumn("logged", F.lit(True)))
+    append_evolving(compared_with_before(batch_versions(placed(new))), path, [orders.SILVER_PARTITION])
 
 
 def silver_at(log: DataFrame, moment: datetime | None = None) -> DataFrame:

@@ -139,3 +139,11 @@ def test_first_delta_load_compares_nothing(spark, scratch, monkeypatch):
     export = delta_load.load_changes(lines, yearly, scratch)
     assert [(r["order_id"], r["change"], r["revenue_before"]) for r in export.collect()] == [("o1", "insert", None)]
     assert read_table(spark, f"{scratch}/fact_orders").count() == 1
+
+
+def test_new_lines_are_shuffled_once_for_the_log(spark, data_root):
+    lines = orders.route(orders.parse_order_lines(raw.order_records(spark, f"{data_root}/odd")), True)
+    new = change_log.placed(lines.withColumn("logged", F.lit(False)))
+    changes = change_log.compared_with_before(change_log.batch_versions(new))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
