@@ -26,8 +26,11 @@ def price_gaps_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold in a year without a yearly price, with the nearest priced
     years before and after. A price of 0 counts as a price."""
     silver = orders.silver_lines(raw.order_records(spark, data_dir))
-    sold = silver.select(F.col("product_code").alias("product_id"), F.year("order_placement_date").alias("year"))
-    sold = sold.dropna().distinct()
+    # Years are collected, which leaves out nulls. Filtering by date would be pushed down
+    # to the landed text, and each line's date parsed several times.
+    years = F.collect_set(F.year("order_placement_date"))
+    sold = silver.where("product_code is not null").groupBy(F.col("product_code").alias("product_id")).agg(years.alias("years"))
+    sold = sold.select("product_id", F.explode("years").alias("year"))
     # An array per product, no longer than the number of calendar years.
     priced = (
         prices.yearly_prices(spark, data_dir)

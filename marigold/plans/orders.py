@@ -127,8 +127,11 @@ def route(lines: DataFrame, valid: bool, *, quarantine_missing: bool = False) ->
 
 def newest_versions(lines: DataFrame) -> DataFrame:
     """One row per (order, date, product), nulls matching nulls: the newest
-    version, ties broken by customer, quantity, promo code and file name."""
-    return keep_first(lines, SILVER_KEY, _order(NEWEST_FIRST))
+    version, ties broken by customer, quantity, promo code and file name.
+
+    Lines rarely have many versions, so they are shuffled first: sorting them before
+    that too, to drop a few early, costs more than it saves."""
+    return keep_first(lines.repartition(*SILVER_KEY), SILVER_KEY, _order(NEWEST_FIRST))
 
 
 def newest_by_date(lines: DataFrame) -> DataFrame:

@@ -97,3 +97,10 @@ def test_nightly_run_replaces_its_reports(spark, data_dir, scratch):
     lines = {r["report"]: r["lines"] for r in runs[0]}
     silver = spark.read.parquet(f"{scratch}/silver/orders").count()
     assert lines["revenue_by_division_year"] == lines["customer_activity"] == silver == 4
+
+
+def test_price_gaps_do_not_filter_by_unparsed_dates(spark, data_root):
+    """Conditions on the date would parse each line's text several times."""
+    plan = follow_up.price_gaps_by_product(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace(order_placement_date" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace(order_placement_date" in line]
